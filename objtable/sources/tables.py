@@ -88,5 +88,6 @@ def read_events(spark: SparkSession, root: str, *columns: str,
                 first_delivery: bool = False) -> DataFrame:
     events = read_table(spark, root, "change_events")
     if columns:
-        events = events.select(*dict.fromkeys(["event_id", *columns]))
+        keep = ["event_id", *(["ingested_at"] if first_delivery else []), *columns]
+        events = events.select(*dict.fromkeys(keep))
     return distinct_events(events, first_delivery)
