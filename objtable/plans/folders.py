@@ -322,7 +322,7 @@ SELECT name, size, content_md5 FROM cur
 WHERE container_id = (SELECT c FROM c) AND name NOT IN (SELECT key FROM k WHERE key IS NOT NULL)
 """
 
-SYNC_PLAN_SQL = _CUR + DEFAULT_PARAMS_SQL + """
+SYNC_PLAN_JOB_SQL = _CUR + DEFAULT_PARAMS_SQL + """
 SELECT COALESCE(src.mapped, dst.name) AS name,
   CASE WHEN dst.name IS NULL THEN 'create'
        WHEN src.mapped IS NULL THEN 'delete'
