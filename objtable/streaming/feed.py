@@ -9,6 +9,8 @@ often the query was stopped and restarted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -166,6 +168,16 @@ def start_inventory(spark: SparkSession, root: str) -> DataFrame:
                                 ["size", "content_md5", "access_tier", "last_modified"]])
 
 
+def _start_snapshot(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """The starting inventory of a merge, written once and reused by every restart."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+    return materialize(spark, start_inventory(spark, root), "merge_start", path)
+
+
 def apply_facts(start: DataFrame, facts: DataFrame) -> DataFrame:
     """The inventory after applying per-key feed facts to the starting objects."""
     s = start.select(*KEYS, F.col("size").alias("s_size"), F.col("content_md5").alias("s_md5"),
@@ -197,7 +209,7 @@ def merge_feed_into_inventory(spark: SparkSession, root: str, source_dir: str, w
     an event twice. The merged inventory is written as a new table.
     """
     facts_out = f"{work_dir}/facts"
-    start = materialize(spark, start_inventory(spark, root), "merge_start", f"{work_dir}/start")
+    start = _start_snapshot(spark, root, f"{work_dir}/start")
     start_lm = start.select(*KEYS, F.col("last_modified").alias("_start_lm"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -209,8 +221,8 @@ def merge_feed_into_inventory(spark: SparkSession, root: str, source_dir: str, w
     run_to_end(stream, handle, f"{work_dir}/_checkpoint")
     facts = merge_facts(read_batches(spark, facts_out, with_batch_id(_facts_schema(spark)))
                         .drop("batch_id"), KEYS)
-    return materialize(spark, apply_facts(start, facts), "merged_inventory", f"{work_dir}/inventory",
-                       sort_by=KEYS)
+    return materialize(spark, apply_facts(start, facts), "merged_inventory",
+                       f"{work_dir}/inventory/run-{uuid.uuid4().hex}", sort_by=KEYS)
 
 
 def inventory_feed_merge(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -292,7 +304,8 @@ def replicate_from_feed(spark: SparkSession, source_dir: str, work_dir: str, src
     mirror = state.where(F.col("cd.created")).select(
         rebase("name", src_prefix, dst_prefix).alias("name"), F.col("cd.size").alias("size"),
         F.col("cd.content_md5").alias("content_md5"), F.col("name").alias("source_name"))
-    return materialize(spark, mirror, "replica", f"{work_dir}/replica", sort_by=["name"])
+    return materialize(spark, mirror, "replica", f"{work_dir}/replica/run-{uuid.uuid4().hex}",
+                       sort_by=["name"])
 
 
 def feed_driven_replication(spark: SparkSession, root: str, src_container: int | None = None,
