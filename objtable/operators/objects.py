@@ -214,13 +214,15 @@ def _guard_conflicts(objects, src, dst, layout):
 
 
 def cp(objects: DataFrame, src: Folder | str, dst: Folder | str, on_conflict: str = "error",
-       layout: Layout = STORE, origin: str | None = None) -> DataFrame:
+       layout: Layout = STORE, origin: str | None = None, checked: bool = False) -> DataFrame:
     """The table plus the ``src`` rows re-keyed under ``dst``.
 
     A conflict is a copied key that already exists, whatever its digest.
     ``error`` raises ``ValueError`` if there is one (key-only semi join, run
     at call time); ``skip`` keeps the existing row; ``overwrite`` replaces
     it. ``origin`` names a column that receives the source key on copied rows.
+    ``checked`` says the caller has already verified there is no conflict
+    (for example for many commands in one job), so the guard job is skipped.
     """
     src, dst = _folder(src), _folder(dst)
     _check_pair(src, dst, layout)
@@ -230,7 +232,8 @@ def cp(objects: DataFrame, src: Folder | str, dst: Folder | str, on_conflict: st
     ident = layout.identity()
     copies = rebased(objects, src, dst, layout, origin)
     if on_conflict == "error":
-        _guard_conflicts(objects, src, dst, layout)
+        if not checked:
+            _guard_conflicts(objects, src, dst, layout)
         return objects.unionByName(copies)
     region = _region(dst, layout)
     outside, existing = objects.where(~region), objects.where(region)
@@ -242,7 +245,7 @@ def cp(objects: DataFrame, src: Folder | str, dst: Folder | str, on_conflict: st
 
 
 def mv(objects: DataFrame, src: Folder | str, dst: Folder | str, on_conflict: str = "error",
-       layout: Layout = STORE, origin: str | None = None) -> DataFrame:
+       layout: Layout = STORE, origin: str | None = None, checked: bool = False) -> DataFrame:
     """Re-key the ``src`` rows under ``dst``: a copy, then the source rows are dropped.
 
     Only ``error`` and ``overwrite``: skipping a copy and then dropping its
@@ -260,7 +263,8 @@ def mv(objects: DataFrame, src: Folder | str, dst: Folder | str, on_conflict: st
     copies = rebased(objects, src, dst, layout, origin)
     rest = objects.where(~_region(src, layout))
     if on_conflict == "error":
-        _guard_conflicts(objects, src, dst, layout)
+        if not checked:
+            _guard_conflicts(objects, src, dst, layout)
         return rest.unionByName(copies)
     region = _region(dst, layout)
     kept = rest.where(region).join(copies.select(*ident), ident, "left_anti")
@@ -303,14 +307,16 @@ def sync_plan(objects: DataFrame, src: Folder | str, dst: Folder | str, delete:
 
 
 def sync(objects: DataFrame, src: Folder | str, dst: Folder | str, delete: bool = False,
-         dry_run: bool = False, layout: Layout = STORE, origin: str | None = None) -> DataFrame:
+         dry_run: bool = False, layout: Layout = STORE, origin: str | None = None,
+         checked: bool = False) -> DataFrame:
     """Reconcile ``dst`` with ``src`` one way, comparing digests.
 
     ``dry_run`` returns :func:`sync_plan`. Otherwise the whole table with the
     plan applied: create and update write the re-keyed source row, unchanged
     and keep leave the destination row, delete drops it; rows outside
     ``dst`` are untouched. Applying ``delete=True`` with an empty source
-    raises ``ValueError`` so a mistyped prefix cannot empty ``dst``.
+    raises ``ValueError`` so a mistyped prefix cannot empty ``dst``
+    (``checked`` skips that job when the caller has verified it).
 
     The apply is one full outer join of the source and destination rows:
     each row, payload included, is shuffled once.
@@ -320,7 +326,7 @@ def sync(objects: DataFrame, src: Folder | str, dst: Folder | str, delete: bool
         return sync_plan(objects, src, dst, delete, layout)
     _check_pair(src, dst, layout)
     objects = _with_origin(objects, origin)
-    if delete and objects.where(_region(src, layout)).isEmpty():
+    if delete and not checked and objects.where(_region(src, layout)).isEmpty():
         raise ValueError(f"source {src.prefix!r} is empty; refusing to mirror and delete")
     ident = layout.identity()
     cols = objects.columns
