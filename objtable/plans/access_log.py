@@ -443,15 +443,31 @@ FROM m
 
 
 def reads_after_delete(spark: SparkSession, root: str) -> DataFrame:
-    """Successful reads logged after an object was soft-deleted."""
+    """Successful reads logged after an object was soft-deleted.
+
+    A deleted object may be the hot one, so raw reads never join on the
+    object alone: reads are first counted per (object, UTC minute); minutes
+    after the deletion minute join whole, and only the deletion minute
+    itself is compared read by read, joined on (object, minute).
+    """
     deleted = distinct_listings(read_table(spark, root, "listings").where(F.col("deleted"))
                                 .select("container_id", "name", "version_id", "deleted_at")) \
-        .groupBy("container_id", "name").agg(F.min("deleted_at").alias("deleted_at"))
+        .groupBy("container_id", "name").agg(F.min("deleted_at").alias("deleted_at")) \
+        .withColumn("minute", utc_trunc("deleted_at", "minute"))
     reads = read_requests(spark, root, "operation", "status_code", "container_id", "name", "request_time") \
-        .where(is_read())
-    late = reads.join(deleted, ["container_id", "name"]).where(F.col("request_time") > F.col("deleted_at"))
-    return late.groupBy("container_id", "name", "deleted_at").agg(
-        F.count(F.lit(1)).alias("n_late_reads"), F.max("request_time").alias("last_late_read"))
+        .where(is_read()).select("container_id", "name", "request_time",
+                                 utc_trunc("request_time", "minute").alias("minute"))
+    per_minute = reads.groupBy("container_id", "name", "minute").agg(
+        F.count(F.lit(1)).alias("n"), F.max("request_time").alias("last"))
+    later = per_minute.join(deleted.select("container_id", "name", "deleted_at",
+                                           F.col("minute").alias("del_minute")), ["container_id", "name"]) \
+        .where(F.col("minute") > F.col("del_minute")).select("container_id", "name", "deleted_at", "n", "last")
+    edge = reads.join(deleted, ["container_id", "name", "minute"]) \
+        .where(F.col("request_time") > F.col("deleted_at")) \
+        .select("container_id", "name", "deleted_at", F.lit(1).cast("long").alias("n"),
+                F.col("request_time").alias("last"))
+    return later.unionByName(edge).groupBy("container_id", "name", "deleted_at").agg(
+        F.sum("n").cast("long").alias("n_late_reads"), F.max("last").alias("last_late_read"))
 
 
 READS_AFTER_DELETE_SQL = REQUESTS_SQL + """

@@ -155,7 +155,7 @@ def shingle_and_sign(width: int, num_hashes: int):
 
 
 def near_duplicate_payloads(spark: SparkSession, root: str, threshold: float = 0.8,
-                            bands: int = 16, rows_per_band: int = 4, width: int = 8,
+                            bands: int = 24, rows_per_band: int = 6, width: int = 8,
                             min_bytes: int = 64) -> DataFrame:
     """Pairs of fetched objects with different bytes whose shingle sets overlap by ``threshold``.
 
@@ -165,9 +165,11 @@ def near_duplicate_payloads(spark: SparkSession, root: str, threshold: float = 0
        MinHash signature of ``bands * rows_per_band`` values (numpy inside
        each task, see :func:`shingle_and_sign`). Contents sharing any band
        are candidates: an equi-join on (band, band hash), so similar
-       contents meet without comparing all pairs. With 16 bands of 4, a
+       contents meet without comparing all pairs. With 24 bands of 6, a
        pair at similarity 0.8 becomes a candidate with probability above
-       0.999.
+       0.999, a pair at 0.5 with about 0.3 and one at 0.3 with under 0.02,
+       which keeps families of loosely similar contents from producing
+       quadratic candidate lists.
     3. Candidates are verified with the exact Jaccard similarity of their
        shingle sets (in Spark) and expanded back to object pairs.
     """
