@@ -13,20 +13,11 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
 def frequent_items(df: DataFrame, keys: list[str], error: float = 0.00025) -> DataFrame:
     """Per-key lower-bound counts that undercount by at most ``error * N``, plus N.
 
@@ -39,7 +30,16 @@ def frequent_items(df: DataFrame, keys: list[str], error: float = 0.00025) -> Da
                                T.StructField("_cnt", T.LongType(), True),
                                T.StructField("_rows", T.LongType(), True)])
 
+    # Worker-side code is nested so it travels with the task and needs no package import.
+    def _prune(counts, k):
+        if len(counts) <= k:
+            return counts
+        cut = counts.nlargest(k + 1).iloc[-1]
+        return counts[counts > cut] - cut
+
     def summarize(batches):
+        import pandas as pd
+
         counts = None
         rows = 0
         for pdf in batches:
