@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from objtable.functions.timefn import instant, utc_date
 from objtable.plans.access_log import is_read
 from objtable.sources import read_current_objects, read_events, read_requests, read_table
+from objtable.sources.sinks import materialize
 
 WINDOW_END = "2026-04-01T00:00:00Z"
-FEATURES = ["reads_7d", "reads_30d", "reads_all", "days_since_read", "never_read", "age_days",
-            "log_size", "tier_hot", "tier_cool", "tier_archive", "is_block"]
+FEATURES = ["reads_7d", "reads_8_14d", "reads_30d", "reads_all", "read_days_30d", "days_since_read",
+            "never_read", "age_days", "log_size", "tier_hot", "tier_cool", "tier_archive", "is_block",
+            "container_reads_7d", "container_objects_read_30d", "public"]
 
 
 def daily_reads(spark: SparkSession, root: str) -> DataFrame:
@@ -38,16 +40,26 @@ def daily_reads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _features(objects: DataFrame, reads: DataFrame, cutoff: str, horizon_days: int) -> DataFrame:
-    """Per object: access features before ``cutoff`` and the label 'read in the next horizon'."""
+    """Per object: access features before ``cutoff`` and the label 'read in the next horizon'.
+
+    Object features come from its own daily reads; container features (reads
+    of any object of the container in the last week, objects read in the
+    last month, public access) carry popularity to objects never read yet.
+    """
     c = F.to_date(F.lit(cutoff[:10]))
     before = F.col("day") < c
     ago = F.datediff(c, F.col("day"))
     per = reads.groupBy("container_id", "name").agg(
         F.sum(F.when(before & (ago <= 7), F.col("reads"))).alias("reads_7d"),
+        F.sum(F.when(before & (ago > 7) & (ago <= 14), F.col("reads"))).alias("reads_8_14d"),
         F.sum(F.when(before & (ago <= 30), F.col("reads"))).alias("reads_30d"),
         F.sum(F.when(before, F.col("reads"))).alias("reads_all"),
+        F.count(F.when(before & (ago <= 30), 1)).alias("read_days_30d"),
         F.min(F.when(before, ago)).alias("days_since_read"),
         F.max(F.when((F.col("day") >= c) & (F.col("day") < F.date_add(c, horizon_days)), 1)).alias("label"))
+    per_container = per.groupBy("container_id").agg(
+        F.sum("reads_7d").alias("container_reads_7d"),
+        F.count(F.when(F.col("reads_30d") > 0, 1)).alias("container_objects_read_30d"))
     cutoff_ts = instant(cutoff)
     base = objects.select(
         "container_id", "name",
@@ -58,15 +70,20 @@ def _features(objects: DataFrame, reads: DataFrame, cutoff: str, horizon_days: i
         F.col("access_tier").isin("Cool", "Cold").cast("double").alias("tier_cool"),
         (F.col("access_tier") == "Archive").cast("double").alias("tier_archive"),
         (F.col("blob_type") == "BlockBlob").cast("double").alias("is_block"),
+        F.col("public_access").isNotNull().cast("double").alias("public"),
         F.col("last_modified"))
-    out = base.join(per, ["container_id", "name"], "left").where(F.col("last_modified") < cutoff_ts)
+    out = base.join(per, ["container_id", "name"], "left").join(per_container, "container_id", "left") \
+        .where(F.col("last_modified") < cutoff_ts)
+    counts = ["reads_7d", "reads_8_14d", "reads_30d", "reads_all", "read_days_30d"]
     return out.select(
         "container_id", "name",
-        *[F.coalesce(F.col(n).cast("double"), F.lit(0.0)).alias(n) for n in ["reads_7d", "reads_30d", "reads_all"]],
+        *[F.log1p(F.coalesce(F.col(n).cast("double"), F.lit(0.0))).alias(n) for n in counts],
         F.coalesce(F.col("days_since_read").cast("double"), F.lit(365.0)).alias("days_since_read"),
         F.col("days_since_read").isNull().cast("double").alias("never_read"),
         *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in
-          ["age_days", "log_size", "tier_hot", "tier_cool", "tier_archive", "is_block"]],
+          ["age_days", "log_size", "tier_hot", "tier_cool", "tier_archive", "is_block", "public"]],
+        *[F.log1p(F.coalesce(F.col(n).cast("double"), F.lit(0.0))).alias(n)
+          for n in ["container_reads_7d", "container_objects_read_30d"]],
         F.coalesce(F.col("label"), F.lit(0)).cast("double").alias("label"))
 
 
@@ -82,8 +99,11 @@ def train_read_model(spark: SparkSession, root: str, horizon_days: int = 14,
 
     Returns (fitted pipeline, held-out area under ROC, objects, daily reads).
     """
-    objects = read_current_objects(spark, root, "size", "access_tier", "blob_type", "last_modified")
-    reads = daily_reads(spark, root)
+    containers = read_table(spark, root, "containers").select("container_id", "public_access")
+    objects = read_current_objects(spark, root, "size", "access_tier", "blob_type", "last_modified") \
+        .join(containers, "container_id", "left")
+    objects = materialize(spark, objects, "model_objects")
+    reads = materialize(spark, daily_reads(spark, root), "model_daily_reads")
     train = _features(objects, reads, _shift(window_end, -2 * horizon_days), horizon_days)
     held_out = _features(objects, reads, _shift(window_end, -horizon_days), horizon_days)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
@@ -106,7 +126,7 @@ def read_probability_model(spark: SparkSession, root: str, horizon_days: int = 1
     scored = model.transform(now)
     return scored.select("container_id", "name",
                          vector_to_array("probability")[1].alias("p_read"),
-                         F.col("reads_30d").cast("long").alias("reads_30d"),
+                         F.round(F.expm1("reads_30d")).cast("long").alias("reads_30d"),
                          F.lit(float(auc)).alias("holdout_auc"))
 
 
