@@ -134,21 +134,35 @@ def read_probability_model(spark: SparkSession, root: str, horizon_days: int = 1
 
 
 def daily_net_bytes(spark: SparkSession, root: str) -> DataFrame:
-    """Per account and UTC day: bytes created minus bytes deleted according to the feed.
-
-    A delete carries no size; it removes the size of the object's latest
-    earlier create, found with a window over each object's own events.
+    """Per account and UTC day: the change in stored bytes according to the feed.
+
+    Each object's stored size after a day is the size of its last create
+    that day, or 0 after a delete (latest by sequencer: one aggregate per
+    (object, day), combined on the map side). The day's change is that size
+    minus the size after the object's previous active day, so overwrites
+    count their difference and deletes remove what the object held. The
+    window runs over one row per active day of an object, never over its
+    raw events. Before its first event an object holds what the inventory
+    lists for it if its first event is a delete, else nothing.
     """
     events = read_events(spark, root, "event_type", "event_time", "container_id", "name", "sequencer", "size") \
         .where(F.col("event_type").isin("BlobCreated", "BlobDeleted"))
-    w = Window.partitionBy("container_id", "name").orderBy("sequencer") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.last(F.when(F.col("event_type") == "BlobCreated", F.col("size")), ignorenulls=True).over(w)
-    delta = F.when(F.col("event_type") == "BlobCreated", F.coalesce(F.col("size"), F.lit(0))) \
-        .otherwise(-F.coalesce(prior, F.lit(0)))
+    per_day = events.groupBy("container_id", "name", utc_date("event_time").alias("day")).agg(
+        F.max(F.struct("sequencer", (F.col("event_type") == "BlobCreated").alias("created"),
+                       F.coalesce("size", F.lit(0)).alias("size"))).alias("last"),
+        F.min(F.struct("sequencer", (F.col("event_type") == "BlobCreated").alias("created"))).alias("first"))
+    held = F.when(F.col("last.created"), F.col("last.size")).otherwise(F.lit(0))
+    w = Window.partitionBy("container_id", "name").orderBy("day")
+    listed = read_table(spark, root, "listings").groupBy("container_id", "name").agg(
+        F.max(F.struct("last_modified", "size")).alias("l")).select("container_id", "name",
+                                                                  F.col("l.size").alias("listed_size"))
+    before = F.when(F.col("first.created"), F.lit(0)).otherwise(F.coalesce(F.col("listed_size"), F.lit(0)))
+    deltas = per_day.join(listed, ["container_id", "name"], "left") \
+        .withColumn("held", held) \
+        .withColumn("delta", F.col("held") - F.coalesce(F.lag("held").over(w),
+                                                        F.when(F.row_number().over(w) == 1, before)))
     containers = read_table(spark, root, "containers").select("container_id", "account_id")
-    return events.withColumn("delta", delta) \
-        .groupBy("container_id", utc_date("event_time").alias("day")).agg(F.sum("delta").alias("d")) \
+    return deltas.groupBy("container_id", "day").agg(F.sum("delta").alias("d")) \
         .join(containers, "container_id") \
         .groupBy("account_id", "day").agg(F.sum("d").alias("net_bytes"))
 

@@ -23,16 +23,16 @@ def test_capacity_forecast_matches_direct_least_squares(spark, small):
                e.sequencer, e.event_type, e.size
         FROM (SELECT DISTINCT ON (event_id) * FROM change_events) e JOIN containers c USING (container_id)
         WHERE e.event_type IN ('BlobCreated', 'BlobDeleted') ORDER BY e.container_id, e.name, e.sequencer""").fetchall()
-    last_size, net = {}, {}
+    listed = dict(((c, n), s) for c, n, s in con.execute("""
+        SELECT container_id, name, arg_max(size, last_modified) FROM listings GROUP BY 1, 2""").fetchall())
+    state, net = {}, {}
     for acct, day, cont, name, seq, typ, size in ev:
         key = (cont, name)
-        if typ == "BlobCreated":
-            d = size or 0
-            if size is not None:
-                last_size[key] = size
-        else:
-            d = -last_size.get(key, 0)
-        net[(acct, day)] = net.get((acct, day), 0) + d
+        if key not in state:
+            state[key] = 0 if typ == "BlobCreated" else (listed.get(key) or 0)
+        new = (size or 0) if typ == "BlobCreated" else 0
+        net[(acct, day)] = net.get((acct, day), 0) + new - state[key]
+        state[key] = new
     end = dt.date(2026, 4, 1)
     slopes = {}
     for acct in {a for a, _ in net}:
