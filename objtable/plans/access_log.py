@@ -88,8 +88,9 @@ def request_log_load(spark: SparkSession, root: str, log_path: str | None = None
     checked = lines.withColumn("request_date", utc_date("request_time")) \
         .withColumn("reason", line_problem()).withColumn("valid", F.col("reason").isNull()) \
         .select(*LOAD_COLUMNS)
-    good = materialize(spark, checked.where(F.col("valid")).repartition("request_date"), "request_log",
-                       log_path, partition_by=["request_date"])
+    # Rebalance (not repartition) by day: small days share a task, a hot day is split.
+    good = materialize(spark, checked.where(F.col("valid")).hint("rebalance", "request_date"),
+                       "request_log", log_path, partition_by=["request_date"])
     bad = materialize(spark, checked.where(~F.col("valid")), "request_quarantine", quarantine_path)
     return good.select(*LOAD_COLUMNS).unionByName(bad.select(*LOAD_COLUMNS))
 
