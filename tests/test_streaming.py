@@ -91,3 +91,40 @@ def test_minute_counts_stream_survives_restart(spark, small, scratch):
     out = _run_in_two_phases(paths, lambda: log_stream.minute_counts_stream(
         spark, src, f"{scratch}/work", max_files_per_trigger=1))
     assert spark_rows(out) == duck_rows(connect(small), log_stream.REQUEST_MINUTE_COUNTS_STREAM_SQL)
+
+
+def _drop_last_commit(checkpoint: str) -> int:
+    commits = sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    os.remove(f"{checkpoint}/commits/{commits[-1]}")
+    crc = f"{checkpoint}/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    return commits[-1]
+
+
+def test_replayed_batch_replaces_its_own_output(spark, small, scratch):
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    for p in _split(small, "change_events", "ingested_at", src):
+        _release(p)
+    work = f"{scratch}/work"
+    first = feed_stream.ingest_change_feed(spark, src, work, max_files_per_trigger=1)
+    n = first.count()
+    # As if the query died after writing its last batch but before recording it as done.
+    replayed = _drop_last_commit(f"{work}/_checkpoint")
+    again = feed_stream.ingest_change_feed(spark, src, work, max_files_per_trigger=1)
+    assert again.count() == n
+    assert spark_rows(again) == duck_rows(connect(small), feed_stream.CHANGE_FEED_INGEST_SQL)
+    assert replayed >= 1
+
+
+def test_replayed_counts_batch_is_not_double_counted(spark, small, scratch):
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    for p in _split(small, "requests", "request_time", src):
+        _release(p)
+    work = f"{scratch}/work"
+    log_stream.minute_counts_stream(spark, src, work, max_files_per_trigger=1).count()
+    _drop_last_commit(f"{work}/_checkpoint")
+    out = log_stream.minute_counts_stream(spark, src, work, max_files_per_trigger=1)
+    assert spark_rows(out) == duck_rows(connect(small), log_stream.REQUEST_MINUTE_COUNTS_STREAM_SQL)
