@@ -5,6 +5,7 @@ from objtable.operators.objects import (
     STORE,
     Folder,
     Layout,
+    build_objects,
     check_unique,
     conflicts,
     cp,
@@ -17,6 +18,6 @@ from objtable.operators.objects import (
 )
 
 __all__ = [
-    "INVENTORY", "STORE", "Folder", "Layout", "check_unique", "conflicts", "cp", "ls", "mv",
+    "INVENTORY", "STORE", "Folder", "Layout", "build_objects", "check_unique", "conflicts", "cp", "ls", "mv",
     "rebased", "rm", "sync", "sync_plan",
 ]

@@ -130,6 +130,23 @@ def check_unique(objects: DataFrame, layout: Layout = STORE, payload: str | None
     return objects
 
 
+def build_objects(df: DataFrame, key: str = "key", content: str = "content", check: bool = True,
+                  keep: list[str] | None = None) -> DataFrame:
+    """An object table from any frame with a key and a binary (or text) payload column.
+
+    ``size`` is the byte length and ``digest`` the lower-case hex SHA-256 of
+    the payload (text is encoded as UTF-8 first); ``keep`` names extra
+    columns to carry along. With ``check`` the keys are verified unique and
+    non-empty and the payloads non-null.
+    """
+    body = F.col(content)
+    if dict(df.dtypes)[content] == "string":
+        body = F.encode(body, "UTF-8")
+    out = df.select(F.col(key).alias("key"), F.octet_length(body).cast("long").alias("size"),
+                    F.sha2(body, 256).alias("digest"), body.alias("content"), *(keep or []))
+    return check_unique(out, payload="content") if check else out
+
+
 # --- ls -------------------------------------------------------------------------------
 
 

@@ -7,7 +7,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from objtable.operators import INVENTORY, Folder, check_unique, cp, ls, mv, rm, sync, sync_plan
+from objtable.operators import INVENTORY, Folder, build_objects, check_unique, cp, ls, mv, rm, sync, sync_plan
 
 SCHEMA = "key string, size long, digest string, content binary"
 
@@ -190,3 +190,15 @@ def test_plan_prunes_payload_and_pushes_prefix(spark, scratch):
         schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
         assert schemas and all("content" not in s for s in schemas)
         assert "StringStartsWith" in plan
+
+
+def test_build_objects_from_text_and_bytes(spark):
+    # Made-up keys and payloads.
+    text = spark.createDataFrame([("a/x", "é"), ("a/y", "")], "key string, body string")
+    out = {r.key: (r.size, r.digest) for r in build_objects(text, content="body").collect()}
+    assert out == {"a/x": (2, hashlib.sha256("é".encode()).hexdigest()),
+                   "a/y": (0, hashlib.sha256(b"").hexdigest())}
+    raw = spark.createDataFrame([("k", bytearray(b"\x00\xff"))], "key string, content binary")
+    assert build_objects(raw).first().size == 2
+    with pytest.raises(ValueError):
+        build_objects(spark.createDataFrame([("k", "1"), ("k", "2")], "key string, content string"))
