@@ -203,3 +203,23 @@ def capacity_forecast(spark: SparkSession, root: str, days_ahead: int = 30,
     return out.select("account_id", cur.alias("current_bytes"), g.alias("daily_growth_bytes"),
                       F.greatest(cur + g * days_ahead, F.lit(0.0)).cast("long").alias("forecast_bytes"),
                       F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_days"))
+
+
+def tiering_recommendations(spark: SparkSession, root: str, cool_below: float = 0.1,
+                            hot_above: float = 0.5, horizon_days: int = 14) -> DataFrame:
+    """Tier moves suggested by the read model: what to cool and what to warm.
+
+    Current block objects in Hot whose probability of a read in the next
+    two weeks is below ``cool_below`` are suggested for Cool; objects in
+    Cool or Cold above ``hot_above`` for Hot (Archive needs a rehydration and
+    is left alone). Columns: container_id, name, access_tier, size, p_read,
+    recommended_tier.
+    """
+    scored = read_probability_model(spark, root, horizon_days).select("container_id", "name", "p_read")
+    objects = read_current_objects(spark, root, "size", "access_tier", "blob_type") \
+        .where(F.col("blob_type") == "BlockBlob").select("container_id", "name", "access_tier", "size")
+    joined = objects.join(scored, ["container_id", "name"])
+    target = F.when((F.col("access_tier") == "Hot") & (F.col("p_read") < cool_below), "Cool") \
+        .when(F.col("access_tier").isin("Cool", "Cold") & (F.col("p_read") > hot_above), "Hot")
+    return joined.select("container_id", "name", "access_tier", "size", "p_read",
+                         target.alias("recommended_tier")).where(F.col("recommended_tier").isNotNull())

@@ -204,3 +204,42 @@ def near_duplicate_payloads(spark: SparkSession, root: str, threshold: float = 0
     out = [F.when(x_first, F.col(f"x_{c}")).otherwise(F.col(f"y_{c}")).alias(f"a_{c}") for c in IDENTITY]
     out += [F.when(x_first, F.col(f"y_{c}")).otherwise(F.col(f"x_{c}")).alias(f"b_{c}") for c in IDENTITY]
     return pairs.select(*out, "similarity")
+
+
+def orphan_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched payloads whose object is no longer a current object of the inventory.
+
+    Per (container_id, name, version_id) the latest successful fetch; kept
+    when no current listing row has the same identity (null versions match
+    null). These bytes can be dropped from any cache or staging copy.
+    Columns: container_id, name, version_id, size, fetched_at, listed_state
+    ('absent' when never listed, 'soft_deleted', 'noncurrent').
+    """
+    fetched = latest_payloads(spark, root).select(
+        *IDENTITY, F.octet_length("content").cast("long").alias("size"), "fetched_at")
+    listed = distinct_listings(read_table(spark, root, "listings")
+                               .select(*IDENTITY, "deleted", "is_current_version")) \
+        .select(F.col("container_id").alias("l_c"), F.col("name").alias("l_n"), F.col("version_id").alias("l_v"),
+                F.when(~F.col("deleted") & F.coalesce(F.col("is_current_version"), F.lit(True)), 2)
+                .when(F.col("deleted"), 1).otherwise(0).alias("rank"))
+    cond = ((fetched.container_id == listed.l_c) & (fetched.name == listed.l_n)
+            & fetched.version_id.eqNullSafe(listed.l_v))
+    best = fetched.join(listed, cond, "left").groupBy(*IDENTITY, "size", "fetched_at") \
+        .agg(F.max("rank").alias("rank"))
+    state = F.when(F.col("rank").isNull(), "absent").when(F.col("rank") == 1, "soft_deleted") \
+        .otherwise("noncurrent")
+    return best.where(F.col("rank").isNull() | (F.col("rank") < 2)) \
+        .select(*IDENTITY, "size", "fetched_at", state.alias("listed_state"))
+
+
+ORPHAN_PAYLOADS_SQL = _LATEST_SQL + """
+, l AS (
+  SELECT container_id, name, version_id,
+    MAX(CASE WHEN NOT deleted AND COALESCE(is_current_version, TRUE) THEN 2 WHEN deleted THEN 1 ELSE 0 END) AS rank
+  FROM listings GROUP BY container_id, name, version_id
+)
+SELECT p.container_id, p.name, p.version_id, CAST(octet_length(p.content) AS BIGINT) AS size, p.fetched_at,
+  CASE WHEN l.rank IS NULL THEN 'absent' WHEN l.rank = 1 THEN 'soft_deleted' ELSE 'noncurrent' END AS listed_state
+FROM p LEFT JOIN l ON l.container_id = p.container_id AND l.name = p.name AND l.version_id IS NOT DISTINCT FROM p.version_id
+WHERE l.rank IS NULL OR l.rank < 2
+"""

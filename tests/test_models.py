@@ -53,3 +53,13 @@ def test_capacity_forecast_matches_direct_least_squares(spark, small):
     assert len(got) == con.execute("SELECT COUNT(*) FROM accounts").fetchone()[0]
     for acct, g in slopes.items():
         assert abs(got[acct].daily_growth_bytes - g) <= 1e-6 * max(1.0, abs(g))
+
+
+def test_tiering_recommendations_follow_their_rules(spark, medium):
+    rows = models.tiering_recommendations(spark, medium).collect()
+    assert rows
+    for r in rows:
+        if r.recommended_tier == "Cool":
+            assert r.access_tier == "Hot" and r.p_read < 0.1
+        else:
+            assert r.recommended_tier == "Hot" and r.access_tier in ("Cool", "Cold") and r.p_read > 0.5
