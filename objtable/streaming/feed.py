@@ -110,9 +110,11 @@ def hourly_counts_stream(spark: SparkSession, source_dir: str, work_dir: str, gl
     """Events per container and event-time hour; events over 48 hours late are dropped.
 
     Redeliveries are removed by stream state keyed on (event_id,
-    event_time) under a 48-hour event-time watermark. Arriving in order, an
-    event that passes the lateness rule is never behind that watermark, so
-    the watermark only bounds the state; it drops nothing the rule keeps.
+    event_time) under a 48-hour event-time watermark. Arriving in order and
+    never dated after its arrival, an event that passes the lateness rule is
+    never behind that watermark, so the watermark only bounds the state; it
+    drops nothing the rule keeps. (A feed with future-dated events would
+    need the de-duplication without a watermark, as the minute counts do.)
     """
     counts_out = f"{work_dir}/counts"
     t = F.col("event_type")
