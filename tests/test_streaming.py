@@ -128,3 +128,24 @@ def test_replayed_counts_batch_is_not_double_counted(spark, small, scratch):
     _drop_last_commit(f"{work}/_checkpoint")
     out = log_stream.minute_counts_stream(spark, src, work, max_files_per_trigger=1)
     assert spark_rows(out) == duck_rows(connect(small), log_stream.REQUEST_MINUTE_COUNTS_STREAM_SQL)
+
+
+def test_ingest_quarantines_rows_missing_required_fields(spark, scratch):
+    import datetime as dt
+
+    from objtable.sources.schemas import CHANGE_EVENTS
+    t = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    # Made-up feed rows: two good events (one delivered twice) and three broken ones.
+    rows = [("e1", "BlobCreated", "PutBlob", t, t, 1, "a", None, "01", 1, "m", None, "Hot", None, None),
+            ("e1", "BlobCreated", "PutBlob", t, t + dt.timedelta(hours=2), 1, "a", None, "01", 1, "m", None, "Hot", None, None),
+            ("e2", "BlobDeleted", "DeleteBlob", t, t, 1, "b", None, "02", None, None, None, None, None, None),
+            (None, "BlobCreated", "PutBlob", t, t, 1, "c", None, "03", 1, "m", None, "Hot", None, None),
+            ("e4", "BlobCreated", "PutBlob", None, t, 1, "d", None, "04", 1, "m", None, "Hot", None, None),
+            ("e5", "BlobCreated", "PutBlob", t, t, 1, None, None, "05", 1, "m", None, "Hot", None, None)]
+    src = f"{scratch}/src"
+    spark.createDataFrame(rows, CHANGE_EVENTS).coalesce(1).write.parquet(src)
+    out = feed_stream.ingest_change_feed(spark, src, f"{scratch}/work", glob="part-*.parquet")
+    got = {r.event_id: r.ingested_at for r in out.collect()}
+    assert set(got) == {"e1", "e2"}
+    assert got["e1"] == t.replace(tzinfo=None)
+    assert spark.read.parquet(f"{scratch}/work/quarantine").count() == 3
