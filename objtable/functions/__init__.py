@@ -16,6 +16,7 @@ from objtable.functions.paths import (
 )
 from objtable.functions.timefn import (
     instant,
+    plus_days,
     seconds_between,
     utc_date,
     utc_trunc,
@@ -25,5 +26,5 @@ from objtable.functions.timefn import (
 __all__ = [
     "after_prefix", "check_disjoint", "check_prefix", "extension", "folder_prefixes",
     "immediate_child", "overlapping", "rebase", "rebase_col", "top_folder", "under",
-    "under_col", "instant", "seconds_between", "utc_date", "utc_trunc", "whole_days_between",
+    "under_col", "instant", "plus_days", "seconds_between", "utc_date", "utc_trunc", "whole_days_between",
 ]

@@ -40,6 +40,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(1_000_000.0)
 
 
+def plus_days(ts: Column | str, days: Column | int) -> Column:
+    """The instant ``days`` whole days (of 24 hours) after ``ts``; null when either is null."""
+    d = days if isinstance(days, Column) else F.lit(days)
+    return F.timestamp_micros(F.unix_micros(_col(ts)) + d.cast("long") * F.lit(_MICROS["day"]))
+
+
 def instant(text: str) -> Column:
     """A UTC instant literal from ISO text such as '2026-04-01T00:00:00Z'."""
     return F.lit(text).cast("timestamp")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from objtable.functions.timefn import instant, utc_date, utc_trunc
+from objtable.functions.timefn import instant, plus_days, utc_date, utc_trunc
 from objtable.operators.runs import consecutive_runs, sessions
 from objtable.operators.sketches import frequent_items
 from objtable.sources import read_current_objects, read_requests, read_table
@@ -349,7 +349,7 @@ FROM cur LEFT JOIN g ON g.container_id = cur.container_id AND g.name = cur.name
 def cold_hot_tier_objects(spark: SparkSession, root: str, at: str = DEFAULT_INSTANT,
                           days: int = 30) -> DataFrame:
     """Current Hot block objects untouched and unread for ``days`` days before ``at``."""
-    cutoff = instant(at) - F.make_interval(days=F.lit(days))
+    cutoff = plus_days(instant(at), -days)
     objects = read_current_objects(spark, root, "size", "blob_type", "access_tier", "last_modified",
                                    "last_accessed") \
         .where((F.col("blob_type") == "BlockBlob") & (F.col("access_tier") == "Hot")

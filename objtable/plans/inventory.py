@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from objtable.functions.paths import extension, folder_prefixes, top_folder
-from objtable.functions.timefn import instant, whole_days_between
+from objtable.functions.timefn import instant, plus_days, whole_days_between
 from objtable.sources import (
     distinct_listings,
     read_current_objects,
@@ -462,7 +462,7 @@ def deleted_container_objects(spark: SparkSession, root: str) -> DataFrame:
     held = objects.groupBy("container_id").agg(
         F.count(F.lit(1)).alias("n_objects"), _sum0("size").alias("total_bytes"))
     purge = F.when(F.col("soft_delete_days").isNull(), F.col("deleted_at")).otherwise(
-        F.col("deleted_at") + F.make_interval(days=F.col("soft_delete_days")))
+        plus_days("deleted_at", F.col("soft_delete_days")))
     return containers.join(held, "container_id").select(
         "container_id", "account_id", "n_objects", "total_bytes", "deleted_at",
         purge.alias("purge_after"))
@@ -558,7 +558,7 @@ def soft_delete_purge_due(spark: SparkSession, root: str, at: str = DEFAULT_INST
                              .select(*LISTING_IDENTITY, "size", "deleted_at"))
     containers = read_table(spark, root, "containers").select("container_id", "soft_delete_days")
     days = F.col("soft_delete_days")
-    due = days.isNull() | (F.col("deleted_at") + F.make_interval(days=days) <= instant(at))
+    due = days.isNull() | (plus_days("deleted_at", days) <= instant(at))
     return rows.join(containers, "container_id", "left").where(due).groupBy("container_id").agg(
         F.count(F.lit(1)).alias("n_due"), _sum0("size").alias("due_bytes"),
         F.min("deleted_at").alias("oldest_deleted"))

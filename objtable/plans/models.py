@@ -63,7 +63,7 @@ def _features(objects: DataFrame, reads: DataFrame, cutoff: str, horizon_days: i
     cutoff_ts = instant(cutoff)
     base = objects.select(
         "container_id", "name",
-        F.greatest(F.datediff(F.to_date(cutoff_ts), F.to_date("last_modified")), F.lit(0)).cast("double")
+        F.greatest(F.datediff(utc_date(cutoff_ts), utc_date("last_modified")), F.lit(0)).cast("double")
         .alias("age_days"),
         F.log1p(F.col("size").cast("double")).alias("log_size"),
         (F.col("access_tier") == "Hot").cast("double").alias("tier_hot"),
