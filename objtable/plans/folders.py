@@ -7,7 +7,8 @@ change the inventory write the result as a new table and read it back.
 
 Parameters left as ``None`` are taken from the data so that the jobs run
 on any inventory: the *busiest folder* is the top-level folder holding the
-most current objects in the container holding the most current objects,
+most current objects in the container holding the most current objects
+(``rm_prefix`` removes that folder's busiest child folder instead),
 and the destination is the other container holding the most objects under
 that same folder name (ties go to the smaller id or name). Without such a
 container the destination is a sibling folder ``<folder>-copy/`` of the
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from objtable.functions.paths import check_prefix, top_folder
+from objtable.functions.paths import check_prefix, immediate_child, top_folder
 from objtable.operators import INVENTORY, Folder, conflicts, cp, ls, mv, rm, sync, sync_plan
 from objtable.sources import read_current_objects, read_table
 from objtable.sources.sinks import materialize
@@ -53,6 +54,19 @@ def busiest_folder(spark: SparkSession, root: str) -> Folder:
     return Folder(folder["folder"] if folder else "", container)
 
 
+def busiest_subfolder(spark: SparkSession, root: str) -> Folder:
+    """The child folder with most current objects inside the busiest folder (else the folder)."""
+    top = busiest_folder(spark, root)
+    if top.container is None:
+        return top
+    cur = read_current_objects(spark, root).where(
+        (F.col("container_id") == top.container) & F.col("name").startswith(top.prefix))
+    child, is_prefix = immediate_child("name", top.prefix)
+    best = cur.select(child.alias("f"), is_prefix.alias("p")).where(F.col("p")) \
+        .groupBy("f").count().orderBy(F.col("count").desc(), F.col("f")).first()
+    return Folder(best["f"], top.container) if best else top
+
+
 def default_pair(spark: SparkSession, root: str) -> FolderPair:
     """Busiest folder as the source; the same folder elsewhere, or a sibling, as destination."""
     src = busiest_folder(spark, root)
@@ -153,11 +167,14 @@ def mv_prefix(spark: SparkSession, root: str, src_container: int | None = None,
 
 def rm_prefix(spark: SparkSession, root: str, container: int | None = None,
               prefix: str | None = None, output_path: str | None = None) -> DataFrame:
-    """Remove a folder of one container; write what remains of the container."""
+    """Remove a folder of one container; write what remains of the container.
+
+    By default the busiest child folder of the busiest folder is removed.
+    """
     if prefix is not None:
         check_prefix(prefix)
     if container is None or prefix is None:
-        f = busiest_folder(spark, root)
+        f = busiest_subfolder(spark, root)
         container = f.container if container is None else container
         prefix = f.prefix if prefix is None else prefix
     objects = _objects(spark, root).where(F.col("container_id") == container)
@@ -305,8 +322,14 @@ SELECT (SELECT t FROM params), mapped, size, content_md5, name FROM src
 """
 
 RM_PREFIX_SQL = _CUR + DEFAULT_PARAMS_SQL + """
+, sub AS (
+  SELECT (SELECT p FROM params) || split_part(substr(name, length((SELECT p FROM params)) + 1), '/', 1) || '/' AS f
+  FROM cur WHERE container_id = (SELECT s FROM params) AND starts_with(name, (SELECT p FROM params))
+    AND strpos(substr(name, length((SELECT p FROM params)) + 1), '/') > 0
+  GROUP BY 1 ORDER BY COUNT(*) DESC, f LIMIT 1
+), target AS (SELECT COALESCE((SELECT f FROM sub), (SELECT p FROM params)) AS f)
 SELECT name, size, content_md5 FROM cur
-WHERE container_id = (SELECT s FROM params) AND NOT starts_with(name, (SELECT p FROM params))
+WHERE container_id = (SELECT s FROM params) AND NOT starts_with(name, (SELECT f FROM target))
 """
 
 RM_KEYS_SQL = _CUR + """
