@@ -1,4 +1,8 @@
-"""A filter of fixed size that spares rows without a partner from a shuffle."""
+"""Filters of fixed size that spare rows without a partner from a shuffle.
+
+A filter takes 4 MB whatever the number of keys. With very many keys it lets more
+rows through, which costs shuffle but never a row: a join still decides.
+"""
 
 from __future__ import annotations
 
@@ -13,18 +17,9 @@ _BITS = 1 << 25
 _ROW_BITS = 1 << 15  # what one bitmap of Spark's aggregate holds
 
 
-def _slot(columns: tuple[str, ...]) -> Column:
-    return F.xxhash64(*columns).bitwiseAND(_BITS - 1)
-
-
-def possible_partners(keys: DataFrame, *columns: str) -> Callable[..., Column]:
-    """A test that holds for every row whose key is in ``keys``, and for few others.
-
-    The filter takes 4 MB whatever the number of keys. With very many keys it lets
-    more rows through, which costs shuffle but never a row: a join still decides.
-    The test takes the names of the key columns of the other table.
-    """
-    slots = keys.select(_slot(columns).alias("slot"))
+def fixed_filter(keys: DataFrame, hashed: Column | str) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for 64-bit hashes that holds for all of ``keys`` and few others, for use in tasks."""
+    slots = keys.select((F.col(hashed) if isinstance(hashed, str) else hashed).bitwiseAND(_BITS - 1).alias("slot"))
     rows = (slots.groupBy(F.expr(f"slot div {_ROW_BITS}").alias("row"))
             .agg(F.bitmap_construct_agg(F.col("slot") % _ROW_BITS).alias("bits")).collect())
     bits = np.zeros((_BITS // _ROW_BITS, _ROW_BITS // 8), np.uint8)
@@ -32,9 +27,22 @@ def possible_partners(keys: DataFrame, *columns: str) -> Callable[..., Column]:
         bits[row["row"]] = np.frombuffer(row["bits"], np.uint8)
     shared = keys.sparkSession.sparkContext.broadcast(bits.reshape(-1))
 
+    def known(hashes: np.ndarray) -> np.ndarray:
+        slot = hashes.view(np.uint64) & np.uint64(_BITS - 1)
+        return (shared.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+    return known
+
+
+def possible_partners(keys: DataFrame, *columns: str) -> Callable[..., Column]:
+    """A condition on another table that holds for every row whose key is in ``keys``.
+
+    The condition takes the names of the other table's key columns.
+    """
+    test = fixed_filter(keys, F.xxhash64(*columns))
+
     @F.pandas_udf("boolean")
-    def known(slot: pd.Series) -> pd.Series:
-        at = slot.to_numpy()
-        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+    def known(hashes: pd.Series) -> pd.Series:
+        return pd.Series(test(hashes.to_numpy()))
 
-    return lambda *names: known(_slot(names))
+    return lambda *names: known(F.xxhash64(*names))
