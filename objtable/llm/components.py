@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from objtable.sources.sinks import materialize
@@ -17,20 +17,17 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
 
     Returns node, component. Alternating large-star and small-star steps hang each
     node under the smallest neighbour known so far, until every component is one
-    star. Both steps aggregate before they join, so a node with very many links
-    costs one row per task; each round is written out, which keeps plans short
-    and survives lost executors.
+    star. Each round is written out, which keeps plans short and survives lost
+    executors. A node's links pass through one task as a stream of id pairs.
     """
     edges = materialize(spark, links.where("a <> b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct(), "links")
-    before = _state(edges)
+    lowest, before = F.min("to").over(Window.partitionBy("node")), _state(edges)
     while before[0]:
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        lowest = both.groupBy("node").agg(F.min("to").alias("low")).select("node", F.least("node", "low").alias("low"))
-        large = (both.where("to > node").join(lowest, "node")
-                 .select(F.col("to").alias("node"), F.col("low").alias("to")).distinct())
-        lowest = large.groupBy("node").agg(F.min("to").alias("low"))
-        small = large.join(lowest, "node").select(F.explode(F.array(
+        large = (both.withColumn("low", F.least("node", lowest)).where("to > node")
+                 .select(F.col("to").alias("node"), F.col("low").alias("to")))
+        small = large.withColumn("low", lowest).select(F.explode(F.array(
             F.struct("node", F.col("low").alias("to")), F.struct(F.col("to").alias("node"), F.col("low").alias("to")))).alias("e"))
         edges = materialize(spark, small.select("e.*").where("node <> to").distinct(), "links")
         after = _state(edges)

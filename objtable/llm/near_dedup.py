@@ -9,9 +9,10 @@ of 0.8 a pair shares no bucket once in some 20 million times.
 
 Documents with equal sets are one class and are compared once. Inside a bucket
 no list of all pairs is made. Classes are first compared with one leader per
-bucket, and linked classes become one component; later rounds compare only
-classes of a bucket that are still in different components. The last round
-compares all that remain, by signature first, so no link is lost.
+bucket, and linked classes become one component. In every bucket, each component is
+then compared with the class nearest to it. The last round compares all classes of a
+bucket that are still in different components, so no link is lost; a bound on how much
+two sets differ rules out nearly all pairs that aren't similar before they are written.
 """
 
 from __future__ import annotations
@@ -33,9 +34,7 @@ SHINGLE_WORDS = 2
 SIMILARITY = 80  # per cent
 _CHUNKS, _CHUNK = 16, 6
 _VALUES = _CHUNKS * _CHUNK
-#: Pairs whose signatures differ in more places are below the similarity: 5.5 standard deviations over the mean at 0.8.
-_MAX_DIFFERENT = 41
-_LEADER_ROUNDS = 3
+_CLASSES = 2048
 _BATCH_BYTES = 4 << 20
 _BLOCK = 512
 
@@ -153,38 +152,68 @@ def _similar(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return confirm
 
 
-def _remaining_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of one bucket in different components whose signatures are close enough.
+def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set's size, and for 2048 classes of shingles whether it has an odd number of them."""
+    for batch in batches:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("shingles")]
+        odd = [np.packbits(np.bincount((s & np.uint64(_CLASSES - 1)).astype(np.int64), minlength=_CLASSES) & 1 == 1).tobytes() for s in sets]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([len(s) for s in sets], pa.int64()), pa.array(odd, pa.binary())],
+                                         names=["node", "size", "parity"])
 
-    Rows come sorted by bucket and component. Only rows of the current bucket are
-    held, compared block by block.
-    """
-    kept: list[tuple] = []
-    bucket = None
-
-    def compare(new: tuple) -> Iterator[pa.RecordBatch]:
-        for old in [*kept, new]:
-            for at in range(0, len(new[0]), 64):
-                nodes, parts, signatures = (x[at:at + 64] for x in new)
-                apart = parts[:, None] != old[1][None, :]
-                if not apart.any():
-                    continue
-                i, j = np.nonzero(apart)
-                near = (signatures[i] != old[2][j]).sum(axis=1) <= _MAX_DIFFERENT
-                a, b = nodes[i[near]], old[0][j[near]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
-    for batch in batches:
-        buckets = batch.column("bucket").to_numpy()
-        borders = np.flatnonzero(np.concatenate(([True], buckets[1:] != buckets[:-1], [True]))) if len(buckets) else [0]
-        for start, end in zip(borders[:-1], borders[1:], strict=True):
-            if buckets[start] != bucket:
-                kept, bucket = [], buckets[start]
-            for at in range(start, end, _BLOCK):
-                part = batch.slice(at, min(end, at + _BLOCK) - at)
-                new = (part.column("node").to_numpy(), part.column("component").to_numpy(), _signatures(part.column("signature")))
-                yield from compare(new)
-                kept.append(new)
+def _remaining_pairs(similarity: int, nearest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of one bucket in different components that may be similar enough.
+
+    Every shingle that only one of two sets has changes one parity, so sets differ in at
+    least as many shingles as parities. That rules out nearly all dissimilar pairs, and no
+    similar one. With ``nearest``, each component of a bucket gives only its closest pair.
+    Rows come sorted by bucket; only those of one bucket are held.
+    """
+    def compare(old: tuple, new: tuple) -> Iterator[tuple[np.ndarray, ...]]:
+        for at in range(0, len(new[0]), 64):
+            nodes, parts, sizes, parities = (x[at:at + 64] for x in new)
+            i, j = np.nonzero(parts[:, None] != old[1][None, :])
+            differ = np.bitwise_count(parities[i] ^ old[3][j]).sum(axis=1, dtype=np.int64)
+            both = sizes[i] + old[2][j]
+            near = differ * (100 + similarity) <= both * (100 - similarity)
+            if near.any():
+                i, j = i[near], j[near]
+                yield nodes[i], old[0][j], parts[i], old[1][j], differ[near] / both[near]
+
+    def found(kept: list[tuple]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, tuple] = {}
+        for k, new in enumerate(kept):
+            for old in kept[:k + 1]:
+                for a, b, part_a, part_b, share in compare(old, new):
+                    if not nearest:
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+                        continue
+                    order = np.argsort(share, kind="stable")
+                    for parts in (part_a, part_b):
+                        for at in order[np.unique(parts[order], return_index=True)[1]].tolist():
+                            row = float(share[at]), int(min(a[at], b[at])), int(max(a[at], b[at]))
+                            best[int(parts[at])] = min(best.get(int(parts[at]), row), row)
+        if best:
+            _, a, b = zip(*set(best.values()), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, bucket = [], None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            buckets = batch.column("bucket").to_numpy()
+            columns = [batch.column(c).to_numpy() for c in ("node", "component", "size")]
+            columns.append(np.frombuffer(b"".join(batch.column("parity").to_pylist()), np.uint64).reshape(-1, _CLASSES // 64))
+            borders = np.flatnonzero(np.concatenate(([True], buckets[1:] != buckets[:-1], [True])))
+            for start, end in zip(borders[:-1], borders[1:], strict=True):
+                if buckets[start] != bucket:
+                    yield from found(kept)
+                    kept, bucket = [], buckets[start]
+                kept += [tuple(x[at:min(end, at + _BLOCK)] for x in columns) for at in range(start, end, _BLOCK)]
+        yield from found(kept)
+
+    return pairs
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -222,26 +251,29 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = S
 
     links = spark.createDataFrame([], "a long, b long")
     components = buckets.select("node", F.col("node").alias("component")).distinct()
-    for step in range(_LEADER_ROUNDS + 1):
+    for step in ("leaders", "nearest", "all"):
         placed = buckets.join(components, "node")
         mixed = placed.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("node", F.lit(step)).alias("order"), "node", "component")).alias("leader")).where("low <> high")
-        if step < _LEADER_ROUNDS:
+            F.min(F.struct(F.xxhash64("node").alias("order"), "node", "component")).alias("leader")).where("low <> high")
+        if step == "leaders":
             pairs = (placed.join(mixed, "bucket").where("component <> leader.component")
                      .groupBy("node").agg(F.min("leader").alias("leader"))
                      .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
         else:
-            pairs = (placed.join(mixed.select("bucket"), "bucket").join(nodes.select("node", "signature"), "node")
-                     .repartition("bucket").sortWithinPartitions("bucket", "component")
-                     .select("bucket", "node", "component", "signature").mapInArrow(_remaining_pairs, "a long, b long").distinct())
+            pairs = (placed.join(mixed.select("bucket"), "bucket").join(
+                sets.mapInArrow(_parities, "node long, size long, parity binary"), "node")
+                     .repartition("bucket").sortWithinPartitions("bucket").select("bucket", "node", "component", "size", "parity")
+                     .mapInArrow(_remaining_pairs(similarity, step == "nearest"), "a long, b long").distinct())
         found = materialize(spark, _linked(pairs, sets, similarity), "links")
         links = links.unionByName(found)
         grouped = connected_components(spark, links)
+        if step == "all":
+            break
         components = materialize(spark, buckets.select("node").distinct().join(grouped, "node", "left")
                                  .select("node", F.coalesce("component", "node").alias("component")), "components")
 
-    member = nodes.join(components, "node", "left").select("set_key", "doc_id", F.coalesce("component", "node").alias("component"))
+    member = nodes.join(grouped, "node", "left").select("set_key", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = member.join(smallest, "component").select("set_key", "component_id")
     return sketches.join(named, "set_key", "left").select(
