@@ -37,7 +37,7 @@ def fixed_filter(keys: DataFrame, hashed: Column | str) -> Callable[[np.ndarray]
 def possible_partners(keys: DataFrame, *columns: str) -> Callable[..., Column]:
     """A condition on another table that holds for every row whose key is in ``keys``.
 
-    The condition takes the names of the other table's key columns.
+    The condition takes the other table's key columns, of the same types.
     """
     test = fixed_filter(keys, F.xxhash64(*columns))
 
@@ -46,3 +46,10 @@ def possible_partners(keys: DataFrame, *columns: str) -> Callable[..., Column]:
         return pd.Series(test(hashes.to_numpy()))
 
     return lambda *names: known(F.xxhash64(*names))
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, whose doc_id isn't in ``unwanted``; only possible hits are shuffled."""
+    hit = possible_partners(unwanted, "doc_id")(F.col("doc_id").cast("long"))
+    gone = unwanted.select(F.col("doc_id").alias("_unwanted")).distinct()
+    return docs.where(~hit).unionByName(docs.where(hit).join(gone, docs["doc_id"].eqNullSafe(gone["_unwanted"]), "left_anti"))

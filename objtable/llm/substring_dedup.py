@@ -13,24 +13,30 @@ one factor; where a factor ends, the windows across its border have been looked
 up on their own, so no duplicate window is lost between two factors.
 
 Windows that repeat inside one batch are settled before the shuffle, which
-leaves one row per batch of a passage that half the corpus shares.
+leaves one row per batch of a passage that half the corpus shares. The most
+common 5-word runs of the corpus serve as anchors only of windows that hold
+nothing else, so a line that stands in very many documents doesn't draw their
+windows into one task. Which runs count as common changes no result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from objtable.llm.words import Words, first_of_equals, grams, slices, sliding_min
+from objtable.llm.filters import possible_partners
+from objtable.llm.words import Words, first_of_equals, grams, mix, slices, sliding_min
+from objtable.sources.sinks import materialize
 
 WINDOW = 20
 _ANCHOR_WORDS = 5
 _BATCH_BYTES = 12 << 20
 _MATCH_WINDOWS = 1 << 20
+_COMMON_ANCHORS = 2048
 
 _FILED = ("anchor long, doc_id long, text_key int, start int, n int, "
           "source_id long, source_start int, windows binary")
@@ -56,47 +62,80 @@ def _runs(*steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begins, np.diff(np.append(begins, size))
 
 
-def _file_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int32()), ("start", pa.int32()),
-                        ("n", pa.int32()), ("source_id", pa.int64()), ("source_start", pa.int32()), ("windows", pa.binary())])
+def _anchors(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The smallest 5-word hash inside each window, common ones last."""
+    values = grams(hashes, _ANCHOR_WORDS) >> np.uint64(1)
+    if len(common):
+        low = np.zeros(1 << 16, bool)
+        low[common & np.uint64(0xFFFF)] = True
+        maybe = np.flatnonzero(low[values & np.uint64(0xFFFF)])
+        values[maybe[np.isin(values[maybe], common)]] |= np.uint64(1 << 63)
+    return sliding_min(values, WINDOW - _ANCHOR_WORDS + 1)
+
+
+def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchors that stand out in their batch, with the number of rows they would file."""
     for batch in slices(batches, "text", _BATCH_BYTES):
-        batch = batch.take(pa.array(_id_order(batch.column("doc_id"), batch.column("text_key"))))
-        ids, keys = batch.column("doc_id"), batch.column("text_key")
         words = Words(batch.column("text"))
-        hashes, rows = words.hashes(), words.rows()
-        windows = grams(hashes, WINDOW)
-        if not len(windows):
+        if len(words.starts) < WINDOW:
             continue
-        anchors = sliding_min(grams(hashes, _ANCHOR_WORDS), WINDOW - _ANCHOR_WORDS + 1)
-        at = np.flatnonzero(rows[:len(windows)] == rows[WINDOW - 1:])
-        windows, anchors, rows = windows[at], anchors[at], rows[at]
-        starts = at - words.first[rows]
-        first = first_of_equals(windows)
-        # Whole repeats of a row are the same document, which has no earlier copy of itself.
-        again = _repeated_rows(ids, keys)
-        copied = (first != np.arange(len(first))) & ~again[rows]
-        known = np.flatnonzero(copied)
-        begins, n = _runs(at[known], at[first[known]])
-        if len(begins):
-            own, source = known[begins], first[known[begins]]
+        anchors = _anchors(words.hashes(), np.empty(0, np.uint64))
+        changes = anchors[np.concatenate(([True], anchors[1:] != anchors[:-1]))]
+        found, n = np.unique(changes, return_counts=True)
+        often = n > max(4, len(changes) // (8 * _COMMON_ANCHORS))
+        yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], names=["anchor", "n"])
+
+
+def _common_anchors(docs: DataFrame) -> np.ndarray:
+    top = (docs.select("text").mapInArrow(_count_anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+           .orderBy(F.desc("n"), "anchor").limit(_COMMON_ANCHORS).collect())
+    return np.array([row.anchor for row in top], np.int64).view(np.uint64)
+
+
+def _window_filer(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def file_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int32()), ("start", pa.int32()),
+                            ("n", pa.int32()), ("source_id", pa.int64()), ("source_start", pa.int32()), ("windows", pa.binary())])
+        for batch in slices(batches, "text", _BATCH_BYTES):
+            batch = batch.take(pa.array(_id_order(batch.column("doc_id"), batch.column("text_key"))))
+            ids, keys = batch.column("doc_id"), batch.column("text_key")
+            words = Words(batch.column("text"))
+            hashes, rows = words.hashes(), words.rows()
+            windows = grams(hashes, WINDOW)
+            if not len(windows):
+                continue
+            anchors = _anchors(hashes, common)
+            at = np.flatnonzero(rows[:len(windows)] == rows[WINDOW - 1:])
+            windows, anchors, rows = windows[at], anchors[at], rows[at]
+            starts = at - words.first[rows]
+            first = first_of_equals(windows)
+            # Whole repeats of a row are the same document, which has no earlier copy of itself.
+            again = _repeated_rows(ids, keys)
+            copied = (first != np.arange(len(first))) & ~again[rows]
+            known = np.flatnonzero(copied)
+            begins, n = _runs(at[known], at[first[known]])
+            if len(begins):
+                own, source = known[begins], first[known[begins]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(mix(windows[own] + own.astype(np.uint64)).view(np.int64)), ids.take(pa.array(rows[own])), keys.take(pa.array(rows[own])),
+                     pa.array(starts[own].astype(np.int32)), pa.array(n.astype(np.int32)), ids.take(pa.array(rows[source])),
+                     pa.array(starts[source].astype(np.int32)), pa.nulls(len(own), pa.binary())], schema=schema)
+            new = np.flatnonzero(~copied & ~again[rows])
+            if not len(new):
+                continue
+            change = np.concatenate(([True], (np.diff(at[new]) != 1) | (np.diff(anchors[new].view(np.int64)) != 0)))
+            begins = np.flatnonzero(change)
+            borders = np.append(begins, len(new))
+            own = new[begins]
+            packed = pa.Array.from_buffers(pa.binary(), len(own), [
+                None, pa.py_buffer((borders * 8).astype(np.int32)), pa.py_buffer(windows[new])])
+            nothing = pa.nulls(len(own), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchors[own].view(np.int64)), ids.take(pa.array(rows[own])), keys.take(pa.array(rows[own])),
-                 pa.array(starts[own].astype(np.int32)), pa.array(n.astype(np.int32)), ids.take(pa.array(rows[source])),
-                 pa.array(starts[source].astype(np.int32)), pa.nulls(len(own), pa.binary())], schema=schema)
-        new = np.flatnonzero(~copied & ~again[rows])
-        if not len(new):
-            continue
-        change = np.concatenate(([True], (np.diff(at[new]) != 1) | (np.diff(anchors[new].view(np.int64)) != 0)))
-        begins = np.flatnonzero(change)
-        borders = np.append(begins, len(new))
-        own = new[begins]
-        packed = pa.Array.from_buffers(pa.binary(), len(own), [
-            None, pa.py_buffer((borders * 8).astype(np.int32)), pa.py_buffer(windows[new])])
-        nothing = pa.nulls(len(own), pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(anchors[own].view(np.int64)), ids.take(pa.array(rows[own])), keys.take(pa.array(rows[own])),
-             pa.array(starts[own].astype(np.int32)), pa.array(np.diff(borders).astype(np.int32)), nothing,
-             nothing.cast(pa.int32()), packed], schema=schema)
+                 pa.array(starts[own].astype(np.int32)), pa.array(np.diff(borders).astype(np.int32)), nothing,
+                 nothing.cast(pa.int32()), packed], schema=schema)
+
+    return file_windows
 
 
 def _repeated_rows(ids: pa.Array, keys: pa.Array) -> np.ndarray:
@@ -179,7 +218,7 @@ def repeated_factors(docs: DataFrame) -> DataFrame:
     where the copied text stands. Rows that repeat both doc_id and text are one
     document. Texts that are null or shorter than 20 words have no factors.
     """
-    filed = _keyed(docs).mapInArrow(_file_windows, _FILED)
+    filed = _keyed(docs).mapInArrow(_window_filer(_common_anchors(docs)), _FILED)
     return (filed.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "text_key", "start")
             .mapInArrow(_match, FACTORS))
 
@@ -204,22 +243,28 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "text", "n_words", "n_removed"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Every document of ``docs`` without the passages that occur earlier in the corpus.
 
     Returns doc_id, text (the kept words, joined by one space), n_words and
     n_removed, one row for each row of ``docs``; null texts have no words and an
     empty text. Passages are judged on the texts as given, not on what is left.
+    Only documents with something to remove are shuffled.
     """
-    factors = (repeated_factors(docs).groupBy("doc_id", "text_key")
-               .agg(F.collect_list(F.struct("start", "n")).alias("factors"))
-               .withColumnRenamed("doc_id", "_id").withColumnRenamed("text_key", "_key"))
+    found = materialize(spark, repeated_factors(docs), "factors")
+    has_factors = possible_partners(found, "doc_id", "text_key")("doc_id", "text_key")
+    factors = found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "n")).alias("factors"))
     keyed = _keyed(docs)
-    joined = keyed.join(factors, keyed.doc_id.eqNullSafe(F.col("_id")) & (keyed.text_key == F.col("_key")), "left")
-    return joined.select("doc_id", "text", "factors").mapInArrow(_cut, "doc_id long, text string, n_words long, n_removed long")
+    factors = factors.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
+    touched = keyed.where(has_factors).join(
+        factors, keyed.doc_id.eqNullSafe(F.col("_id")) & (keyed.text_key == F.col("_key")), "left")
+    untouched = keyed.where(~has_factors).select("doc_id", "text", F.lit(None).cast(factors.schema["factors"].dataType).alias("factors"))
+    schema = "doc_id long, text string, n_words long, n_removed long"
+    return (touched.select("doc_id", "text", "factors").mapInArrow(_cut, schema)
+            .unionByName(untouched.mapInArrow(_cut, schema)))
 
 
 def substring_dedup(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every stored document once repeated passages are gone, as a digest."""
-    cut = remove_repeats(spark.read.parquet(f"{root}/documents.parquet"))
+    cut = remove_repeats(spark, spark.read.parquet(f"{root}/documents.parquet"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -23,7 +23,7 @@ def plain(rows):
 
 def compare(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    got = sorted((str(r.doc_id), r.n_words, r.n_removed, r.text) for r in remove_repeats(docs).collect())
+    got = sorted((str(r.doc_id), r.n_words, r.n_removed, r.text) for r in remove_repeats(spark, docs).collect())
     assert got == plain(rows)
     return got
 
@@ -44,7 +44,7 @@ def test_copied_passages_self_repeats_and_odd_rows(spark):
 
 
 def test_empty_table(spark):
-    assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    assert remove_repeats(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
 def test_stored_documents(spark, small):
