@@ -29,8 +29,9 @@ from objtable.sources.sinks import materialize
 
 END_ID = 2
 _BATCH_BYTES = 2 << 20
-_SHARD_TOKENS = 4 << 20
-_CACHED_WORDS = 400_000
+_SHARD_TOKENS = 1 << 20
+_CACHED_WORDS = 500_000
+_SIGNS = b".,;:!?%&*$#"
 _SHARDS = ("part int, shard int, first_id long, last_id long, n_docs long, n_tokens long, "
            "keys binary, n_null int, bounds binary, levels binary, slots binary, width int, ids binary")
 _SLOT = np.dtype([("fingerprint", "<u4"), ("row", "<u4")])
@@ -94,26 +95,61 @@ class KeyIndex:
         return out
 
 
+def _byte_letters() -> dict[int, str]:
+    """The printable character that byte-level vocabularies write for each byte."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(256 + k) for k, b in enumerate(hidden)}
+
+
 def _encoder(tokenizer: str, kind: np.dtype) -> Callable[[list[bytes]], list[bytes]]:
     """Encodes texts, each distinct word once.
 
-    The tokenizer splits at white space and folds case, so a text's ids are those of its
-    words in a row. Texts that may hold a special token are encoded whole.
+    The tokenizer splits at white space and between letters and the signs behind them, and
+    folds case, so a text's ids are those of its words in a row. Words of Latin letters go
+    straight to its merge table. Texts that may hold a special token are encoded whole.
     """
-    encode, known = Tokenizer.from_str(tokenizer), {}
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    encode, known, stems, letters = Tokenizer.from_str(tokenizer), {}, {}, _byte_letters()
+    merge = encode.model.tokenize
 
     def pack(texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, kind).tobytes() for x in encode.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def stem_ids(stem: bytes) -> bytes | None:
+        """The ids of a word of Latin letters, null for any other word."""
+        word = stem.decode()
+        if not word.isalpha() or max(word) > "\u024f" or "\u0130" in word:
+            return None
+        if not stem.isascii():
+            word = word.lower().encode().decode("latin-1").translate(letters)
+        return np.array([token.id for token in merge(word)], kind).tobytes()
+
+    def learn(words: set[bytes]) -> None:
+        others = []
+        for word in words:
+            stem = word.rstrip(_SIGNS)
+            if stem not in stems:
+                stems[stem] = stem_ids(stem)
+            behind = word[len(stem):]
+            if stems[stem] is None or (behind and behind not in known):
+                others.append(word)
+            else:
+                known[word] = stems[stem] + (known[behind] if behind else b"")
+        known.update(zip(others, pack([x.decode() for x in others]), strict=True))
+
     def texts_to_ids(texts: list[bytes]) -> list[bytes]:
         split = [None if b"<|" in text else text.lower().split() for text in texts]
-        new = list(set().union(*filter(None, split)).difference(known))
-        if len(known) + len(new) > _CACHED_WORDS:
+        words = set().union(*filter(None, split))
+        if len(known) + len(stems) > _CACHED_WORDS:
             known.clear()
-            new = list(set().union(*filter(None, split)))
-        known.update(zip(new, pack([x.decode() for x in new]), strict=True))
-        return [pack([text.decode()])[0] if words is None else b"".join(map(known.__getitem__, words))
-                for text, words in zip(texts, split, strict=True)]
+            stems.clear()
+        if not known:
+            common = [bytes([sign]) for sign in _SIGNS]
+            known.update(zip(common, pack([x.decode() for x in common]), strict=True))
+        learn(words.difference(known))
+        return [pack([text.decode()])[0] if own is None else b"".join(map(known.__getitem__, own))
+                for text, own in zip(texts, split, strict=True)]
 
     return texts_to_ids
 
@@ -157,7 +193,7 @@ def token_shards(spark: SparkSession, docs: DataFrame, tokenizer_file: str, end_
     Each document ends with ``end_id``. Null and empty texts have only that id. Null
     doc_ids come first; rows that share a doc_id stand side by side, ordered by text.
     ``path`` must not exist yet; left out, a new folder in the cluster's shared one is used.
-    The tokenizer has to split at white space and to ignore the case of A-Z.
+    The tokenizer has to be a byte-level one that splits at white space and signs and ignores case.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
