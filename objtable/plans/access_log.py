@@ -10,7 +10,7 @@ inventory: the hot object becomes one row before any join sees it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from objtable.functions.timefn import instant, plus_days, utc_date, utc_trunc
@@ -48,9 +48,14 @@ def is_read() -> F.Column:
     return (F.col("operation") == "GetBlob") & F.col("status_code").isin(*READ_STATUSES)
 
 
+def is_named_read() -> Column:
+    """A successful read of one object."""
+    return is_read() & F.col("container_id").isNotNull() & F.col("name").isNotNull()
+
+
 def reads_per_object(requests: DataFrame) -> DataFrame:
     """Successful reads per (container_id, name): count, bytes, first and last time."""
-    return requests.where(is_read() & F.col("container_id").isNotNull() & F.col("name").isNotNull()) \
+    return requests.where(is_named_read()) \
         .groupBy("container_id", "name").agg(
             F.count(F.lit(1)).alias("n_reads"), _sum0("response_bytes").alias("bytes_served"),
             F.max("request_time").alias("last_read"))
@@ -116,7 +121,7 @@ FROM (
 def hot_objects_top_k(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` most read objects by successful reads (ties by container, then name)."""
     reads = reads_per_object(read_requests(
-        spark, root, "operation", "status_code", "container_id", "name", "response_bytes", "request_time"))
+        spark, root, "operation", "status_code", "container_id", "name", "response_bytes", "request_time", where=is_named_read()))
     top = reads.orderBy(F.col("n_reads").desc(), "container_id", "name").limit(k)
     w = Window.orderBy(F.col("n_reads").desc(), "container_id", "name")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "container_id", "name",
@@ -175,8 +180,8 @@ FROM r GROUP BY 1, 2
 
 def throttling_bursts(spark: SparkSession, root: str, threshold: int = 5) -> DataFrame:
     """Runs of consecutive UTC minutes in which an account had at least ``threshold`` 503s."""
-    lines = read_requests(spark, root, "request_time", "account_id", "status_code") \
-        .where(F.col("status_code") == 503)
+    lines = read_requests(spark, root, "request_time", "account_id", "status_code",
+                          where=F.col("status_code") == 503)
     minute_no = F.floor(F.unix_micros("request_time") / F.lit(60_000_000)).cast("long")
     minutes = lines.groupBy("account_id", minute_no.alias("minute_no")).agg(
         F.count(F.lit(1)).alias("n503")).where(F.col("n503") >= threshold)
@@ -264,8 +269,8 @@ def distinct_clients_approx(spark: SparkSession, root: str, lg_nominal_entries:
     addresses, about 1.6% relative standard error beyond; sketches merge on
     the map side.
     """
-    lines = read_requests(spark, root, "container_id", "request_time", "client_ip") \
-        .where(F.col("container_id").isNotNull())
+    lines = read_requests(spark, root, "container_id", "request_time", "client_ip",
+                          where=F.col("container_id").isNotNull())
     return lines.groupBy("container_id", utc_date("request_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.theta_sketch_estimate(F.theta_sketch_agg("client_ip", lg_nominal_entries))
@@ -298,8 +303,8 @@ FROM n GROUP BY client_ip, sid
 
 def anonymous_access_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per container: anonymous requests and successes; flags private containers serving them."""
-    lines = read_requests(spark, root, "auth_type", "container_id", "status_code", "client_ip") \
-        .where((F.col("auth_type") == "Anonymous") & F.col("container_id").isNotNull())
+    lines = read_requests(spark, root, "auth_type", "container_id", "status_code", "client_ip",
+                          where=(F.col("auth_type") == "Anonymous") & F.col("container_id").isNotNull())
     ok = ((F.col("status_code") >= 200) & (F.col("status_code") <= 299)) | (F.col("status_code") == 304)
     per = lines.groupBy("container_id").agg(
         F.count(F.lit(1)).alias("n_anonymous"), _count_if(ok).alias("n_anonymous_ok"),
@@ -330,7 +335,7 @@ def last_access_from_log(spark: SparkSession, root: str) -> DataFrame:
     """Per current object: successful reads in the log and the last one, beside the listed time."""
     objects = read_current_objects(spark, root, "last_accessed")
     reads = reads_per_object(read_requests(
-        spark, root, "operation", "status_code", "container_id", "name", "response_bytes", "request_time"))
+        spark, root, "operation", "status_code", "container_id", "name", "response_bytes", "request_time", where=is_named_read()))
     return objects.join(reads, ["container_id", "name"], "left").select(
         "container_id", "name", F.coalesce("n_reads", F.lit(0)).cast("long").alias("n_reads"),
         "last_read", F.col("last_accessed").alias("listed_last_accessed"))
@@ -356,7 +361,7 @@ def cold_hot_tier_objects(spark: SparkSession, root: str, at: str = DEFAULT_INST
                & (F.col("last_modified") < cutoff)
                & (F.col("last_accessed").isNull() | (F.col("last_accessed") < cutoff)))
     reads = reads_per_object(read_requests(
-        spark, root, "operation", "status_code", "container_id", "name", "response_bytes", "request_time"))
+        spark, root, "operation", "status_code", "container_id", "name", "response_bytes", "request_time", where=is_named_read()))
     return objects.join(reads, ["container_id", "name"], "left") \
         .where(F.col("last_read").isNull() | (F.col("last_read") < cutoff)) \
         .select("container_id", "name", "size", "last_read")
@@ -378,7 +383,8 @@ WHERE blob_type = 'BlockBlob' AND access_tier = 'Hot'
 
 def unused_containers(spark: SparkSession, root: str) -> DataFrame:
     """Containers with no successful request in the log, with what they still hold."""
-    lines = read_requests(spark, root, "container_id", "status_code").where(F.col("container_id").isNotNull())
+    lines = read_requests(spark, root, "container_id", "status_code",
+                          where=F.col("container_id").isNotNull())
     s = F.col("status_code")
     per = lines.groupBy("container_id").agg(
         F.max(((s >= 200) & (s <= 299)) | (s == 304)).alias("used"),
@@ -412,9 +418,8 @@ def not_found_hotspots(spark: SparkSession, root: str) -> DataFrame:
     smallest and largest spelling; a miss has a case variant when either
     differs from its own name. No name-by-name comparison is needed.
     """
-    lines = read_requests(spark, root, "operation", "status_code", "container_id", "name", "client_ip") \
-        .where(F.col("operation").isin("GetBlob", "GetBlobProperties") & (F.col("status_code") == 404)
-               & F.col("container_id").isNotNull() & F.col("name").isNotNull())
+    lines = read_requests(spark, root, "operation", "status_code", "container_id", "name", "client_ip",
+                          where=F.col("operation").isin("GetBlob", "GetBlobProperties") & (F.col("status_code") == 404) & F.col("container_id").isNotNull() & F.col("name").isNotNull())
     misses = lines.groupBy("container_id", "name").agg(
         F.count(F.lit(1)).alias("n_misses"), F.count_distinct("client_ip").alias("n_clients"))
     objects = read_current_objects(spark, root)
@@ -455,8 +460,8 @@ def reads_after_delete(spark: SparkSession, root: str) -> DataFrame:
                                 .select("container_id", "name", "version_id", "deleted_at")) \
         .groupBy("container_id", "name").agg(F.min("deleted_at").alias("deleted_at")) \
         .withColumn("minute", utc_trunc("deleted_at", "minute"))
-    reads = read_requests(spark, root, "operation", "status_code", "container_id", "name", "request_time") \
-        .where(is_read()).select("container_id", "name", "request_time",
+    reads = read_requests(spark, root, "operation", "status_code", "container_id", "name", "request_time",
+                          where=is_read()).select("container_id", "name", "request_time",
                                  utc_trunc("request_time", "minute").alias("minute"))
     per_minute = reads.groupBy("container_id", "name", "minute").agg(
         F.count(F.lit(1)).alias("n"), F.max("request_time").alias("last"))
@@ -492,9 +497,8 @@ def heavy_hitter_objects_approx(spark: SparkSession, root: str, share: float = 0
     by at most ``error * N``, so every object at ``share * N`` is reported and
     nothing below ``(share - error) * N`` is.
     """
-    reads = read_requests(spark, root, "operation", "container_id", "name") \
-        .where((F.col("operation") == "GetBlob") & F.col("container_id").isNotNull()
-               & F.col("name").isNotNull())
+    reads = read_requests(spark, root, "operation", "container_id", "name",
+                          where=(F.col("operation") == "GetBlob") & F.col("container_id").isNotNull() & F.col("name").isNotNull())
     counted = frequent_items(reads, ["container_id", "name"], error)
     return counted.where(F.col("est") >= (share - error) * F.col("total")) \
         .select("container_id", "name", F.col("est").alias("est_reads"))
@@ -508,7 +512,8 @@ def request_rate_anomalies(spark: SparkSession, root: str, window_hours: int = 1
     per container from its first to its last logged hour, so the trailing
     window sees one row per hour (at most a few thousand per container).
     """
-    lines = read_requests(spark, root, "container_id", "request_time").where(F.col("container_id").isNotNull())
+    lines = read_requests(spark, root, "container_id", "request_time",
+                          where=F.col("container_id").isNotNull())
     hour_no = F.floor(F.unix_micros("request_time") / F.lit(3_600_000_000)).cast("long")
     counts = lines.groupBy("container_id", hour_no.alias("h")).agg(F.count(F.lit(1)).alias("c"))
     span = counts.groupBy("container_id").agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
@@ -564,8 +569,8 @@ def public_object_exposure(spark: SparkSession, root: str) -> DataFrame:
     held = read_current_objects(spark, root, "size").groupBy("container_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("size").alias("b"))
     reads = read_requests(spark, root, "operation", "status_code", "auth_type", "container_id", "name",
-                          "response_bytes") \
-        .where(is_read() & (F.col("auth_type") == "Anonymous") & F.col("container_id").isNotNull())
+                          "response_bytes",
+                          where=is_read() & (F.col("auth_type") == "Anonymous") & F.col("container_id").isNotNull())
     per_name = reads.groupBy("container_id", "name").agg(
         F.count(F.lit(1)).alias("r"), F.sum("response_bytes").alias("rb"))
     per_container = per_name.groupBy("container_id").agg(

@@ -186,7 +186,7 @@ def rm_prefix(spark: SparkSession, root: str, container: int | None = None,
 def rm_request_keys(spark: SparkSession, root: str) -> tuple[int | None, DataFrame]:
     """Container and key list of the first rm request (by id) that carries keys."""
     requests = read_table(spark, root, "transfer_requests")
-    first = requests.where((F.lower(F.trim("verb")) == "rm") & F.col("keys").isNotNull()) \
+    first = requests.where((F.lower(F.btrim("verb", F.lit(" \t\n\r\x0b\f"))) == "rm") & F.col("keys").isNotNull()) \
         .orderBy("request_id").select("request_id", "src_container_id").first()
     if first is None:
         return None, spark.createDataFrame([], "key string")

@@ -330,9 +330,12 @@ FROM d GROUP BY 1, 2
 
 
 def case_collisions(spark: SparkSession, root: str) -> DataFrame:
-    """Current names of a container that differ only in letter case."""
+    """Current names of a container that differ only in letter case.
+
+    Characters are folded one by one: a capital sigma is the same letter at a word's end.
+    """
     objects = read_current_objects(spark, root)
-    names = objects.select("container_id", F.lower("name").alias("folded_name"), "name").distinct()
+    names = objects.select("container_id", F.lower(F.translate("name", "Σ", "σ")).alias("folded_name"), "name").distinct()
     return names.groupBy("container_id", "folded_name").agg(
         F.count(F.lit(1)).alias("n_names"),
         F.array_sort(F.collect_list("name")).alias("names"),
@@ -399,7 +402,7 @@ def content_type_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Per file extension: declared content types and whether they disagree."""
     objects = read_current_objects(spark, root, "content_type")
     typed = objects.select(extension("name").alias("extension"),
-                           F.lower(F.trim("content_type")).alias("ctype"))
+                           F.lower(F.btrim("content_type", F.lit(" \t\n\r\x0b\f"))).alias("ctype"))
     per_type = typed.groupBy("extension", "ctype").agg(F.count(F.lit(1)).alias("n"))
     return per_type.groupBy("extension").agg(
         F.sum("n").cast("long").alias("n_objects"),

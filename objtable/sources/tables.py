@@ -60,8 +60,15 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def read_requests(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+def read_requests(spark: SparkSession, root: str, *columns: str, where: Column | None = None) -> DataFrame:
+    """Log lines counted once, of those that ``where`` keeps.
+
+    Copies of a line are equal, so the filter runs before they are removed: it reaches the
+    Parquet scan and only matching lines are shuffled.
+    """
     requests = read_table(spark, root, "requests")
+    if where is not None:
+        requests = requests.where(where)
     if columns:
         requests = requests.select(*dict.fromkeys(["request_id", *columns]))
     return distinct_requests(requests)

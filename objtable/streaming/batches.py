@@ -23,15 +23,13 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, glob: str | No
                 max_files_per_trigger: int | None = None, schema: StructType | None = None) -> DataFrame:
     """A file stream over ``source_dir`` with the table's declared schema.
 
-    Files are taken oldest first; ``glob`` limits the stream to matching
-    file names (such as ``change_events*.parquet``).
+    Files are taken oldest first; ``glob`` limits the stream to matching names
+    (such as ``change_events*.parquet``), which may be files or folders of part files.
     """
     reader = spark.readStream.schema(schema or SCHEMAS[table]).option("latestFirst", "false")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{glob}" if glob else source_dir)
 
 
 def batch_folder(output: str, batch_id: int) -> str:
