@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from objtable.sources.sinks import materialize
 END_ID = 2
 _BATCH_BYTES = 2 << 20
 _SHARD_TOKENS = 1 << 20
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_000_000
 _SIGNS = b".,;:!?%&*$#"
 _SHARDS = ("part int, shard int, first_id long, last_id long, n_docs long, n_tokens long, "
            "keys binary, n_null int, bounds binary, levels binary, slots binary, width int, ids binary")
@@ -102,16 +102,18 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(256 + k) for k, b in enumerate(hidden)}
 
 
+@lru_cache(maxsize=1)
 def _encoder(tokenizer: str, kind: np.dtype) -> Callable[[list[bytes]], list[bytes]]:
     """Encodes texts, each distinct word once.
 
     The tokenizer splits at white space and between letters and the signs behind them, and
     folds case, so a text's ids are those of its words in a row. Words of Latin letters go
     straight to its merge table. Texts that may hold a special token are encoded whole.
+    A worker process keeps the encoder and the words it knows for its next task.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encode, known, stems, letters = Tokenizer.from_str(tokenizer), {}, {}, _byte_letters()
-    merge = encode.model.tokenize
+    encode, known, parts, letters = Tokenizer.from_str(tokenizer), {}, {}, _byte_letters()
+    merge, packed = encode.model.tokenize, [np.array(i, kind).tobytes() for i in range(encode.get_vocab_size())]
 
     def pack(texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, kind).tobytes() for x in encode.encode_batch_fast(texts, add_special_tokens=False)]
@@ -119,34 +121,34 @@ def _encoder(tokenizer: str, kind: np.dtype) -> Callable[[list[bytes]], list[byt
     def stem_ids(stem: bytes) -> bytes | None:
         """The ids of a word of Latin letters, null for any other word."""
         word = stem.decode()
-        if not word.isalpha() or max(word) > "\u024f" or "\u0130" in word:
-            return None
-        if not stem.isascii():
+        if not stem.isalpha():
+            if not word.isalpha() or max(word) > "\u024f" or "\u0130" in word:
+                return None
             word = word.lower().encode().decode("latin-1").translate(letters)
-        return np.array([token.id for token in merge(word)], kind).tobytes()
+        return b"".join([packed[token.id] for token in merge(word)])
 
     def learn(words: set[bytes]) -> None:
         others = []
         for word in words:
             stem = word.rstrip(_SIGNS)
-            if stem not in stems:
-                stems[stem] = stem_ids(stem)
             behind = word[len(stem):]
-            if stems[stem] is None or (behind and behind not in known):
+            if stem not in parts:
+                parts[stem] = stem_ids(stem)
+            if behind not in parts:
+                parts[behind] = pack([behind.decode()])[0]
+            if parts[stem] is None:
                 others.append(word)
             else:
-                known[word] = stems[stem] + (known[behind] if behind else b"")
+                known[word] = parts[stem] + parts[behind]
         known.update(zip(others, pack([x.decode() for x in others]), strict=True))
 
     def texts_to_ids(texts: list[bytes]) -> list[bytes]:
         split = [None if b"<|" in text else text.lower().split() for text in texts]
         words = set().union(*filter(None, split))
-        if len(known) + len(stems) > _CACHED_WORDS:
+        if len(known) + len(parts) > _CACHED_WORDS:
             known.clear()
-            stems.clear()
-        if not known:
-            common = [bytes([sign]) for sign in _SIGNS]
-            known.update(zip(common, pack([x.decode() for x in common]), strict=True))
+            parts.clear()
+        parts[b""] = b""
         learn(words.difference(known))
         return [pack([text.decode()])[0] if own is None else b"".join(map(known.__getitem__, own))
                 for text, own in zip(texts, split, strict=True)]
