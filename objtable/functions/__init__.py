@@ -12,12 +12,10 @@ from objtable.functions.paths import (
     rebase_col,
     top_folder,
     under,
-    under_col,
 )
 from objtable.functions.timefn import (
     instant,
     plus_days,
-    seconds_between,
     utc_date,
     utc_trunc,
     whole_days_between,
@@ -26,5 +24,5 @@ from objtable.functions.timefn import (
 __all__ = [
     "after_prefix", "check_disjoint", "check_prefix", "extension", "folder_prefixes",
     "immediate_child", "overlapping", "rebase", "rebase_col", "top_folder", "under",
-    "under_col", "instant", "plus_days", "seconds_between", "utc_date", "utc_trunc", "whole_days_between",
+    "instant", "plus_days", "utc_date", "utc_trunc", "whole_days_between",
 ]

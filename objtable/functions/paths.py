@@ -65,12 +65,6 @@ def rebase_col(name: Column | str, src: Column, dst: Column) -> Column:
     return F.concat(dst, col.substr(F.length(src) + 1, F.lit(_MAX_LEN)))
 
 
-def under_col(name: Column | str, prefix: Column) -> Column:
-    """Byte-for-byte prefix test with a per-row prefix."""
-    col = F.col(name) if isinstance(name, str) else name
-    return col.startswith(prefix)
-
-
 def immediate_child(name: Column | str, prefix: str) -> tuple[Column, Column]:
     """(child name, is_prefix) one level below ``prefix``.
 

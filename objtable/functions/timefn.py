@@ -35,11 +35,6 @@ def whole_days_between(start: Column | str, end: Column | str) -> Column:
     return F.floor(diff / F.lit(_MICROS["day"])).cast("long")
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Seconds from ``start`` to ``end`` as a double."""
-    return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(1_000_000.0)
-
-
 def plus_days(ts: Column | str, days: Column | int) -> Column:
     """The instant ``days`` whole days (of 24 hours) after ``ts``; null when either is null."""
     d = days if isinstance(days, Column) else F.lit(days)

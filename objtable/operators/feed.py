@@ -26,13 +26,15 @@ TIER_CHANGED, PROPERTIES_UPDATED = "BlobTierChanged", "BlobPropertiesUpdated"
 def latest_facts(events: DataFrame, keys: list[str]) -> DataFrame:
     """Per key: ``cd`` (last create/delete), ``tc`` (last tier change), ``pu`` (last property update).
 
-    Each is a struct led by ``seq`` and null when the key has no such event.
+    Each is a struct led by ``seq`` and null when the key has no such event. Of an event's
+    deliveries the first counts.
     """
     t = F.col("event_type")
-    cd = F.struct(F.col("sequencer").alias("seq"), (t == CREATED).alias("created"),
+    first = (-F.unix_micros("ingested_at")).alias("first")
+    cd = F.struct(F.col("sequencer").alias("seq"), first, (t == CREATED).alias("created"),
                   F.col("size").alias("size"), F.col("content_md5").alias("content_md5"),
                   F.col("access_tier").alias("access_tier"), F.col("event_time").alias("event_time"))
-    tc = F.struct(F.col("sequencer").alias("seq"), F.col("access_tier").alias("access_tier"))
+    tc = F.struct(F.col("sequencer").alias("seq"), first, F.col("access_tier").alias("access_tier"))
     pu = F.struct(F.col("sequencer").alias("seq"), F.col("event_time").alias("event_time"))
     return events.groupBy(*keys).agg(
         F.max(F.when(t.isin(CREATED, DELETED), cd)).alias("cd"),

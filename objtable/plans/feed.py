@@ -88,8 +88,8 @@ FROM e GROUP BY 1, 2
 def tier_change_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per container and target tier: tier changes, objects changed, and objects changed repeatedly."""
     events = read_events(spark, root, "event_type", "container_id", "name", "access_tier",
-                         first_delivery=True) \
-        .where((F.col("event_type") == TIER_CHANGED) & F.col("access_tier").isNotNull())
+                         first_delivery=True, where=F.col("event_type") == TIER_CHANGED) \
+        .where(F.col("access_tier").isNotNull())
     per_target = events.groupBy("container_id", "access_tier", "name").agg(F.count(F.lit(1)).alias("n"))
     per_name = per_target.groupBy("container_id", "name").agg(F.sum("n").alias("total"))
     return per_target.join(per_name, KEYS).groupBy("container_id", "access_tier").agg(
@@ -112,8 +112,8 @@ def feed_state_as_of(spark: SparkSession, root: str, at: str = DEFAULT_AS_OF) ->
     Event time decides, not arrival, so late events count.
     """
     events = read_events(spark, root, "event_type", "event_time", "container_id", "name", "sequencer",
-                         "size", "content_md5", "access_tier", first_delivery=True) \
-        .where(F.col("event_time") <= instant(at))
+                         "size", "content_md5", "access_tier", first_delivery=True,
+                         where=F.col("event_time") <= instant(at))
     state = fold_state(latest_facts(events, KEYS), KEYS)
     return state.select(*KEYS, "size", "content_md5", "access_tier", "created_at")
 
@@ -143,8 +143,8 @@ def listing_feed_drift(spark: SparkSession, root: str) -> DataFrame:
     listed = read_table(spark, root, "listings").groupBy("container_id") \
         .agg(F.max("listed_at").alias("listed_at"))
     events = read_events(spark, root, "event_type", "event_time", "container_id", "name", "sequencer",
-                         "size", "content_md5", "access_tier", first_delivery=True) \
-        .where(F.col("event_type").isin(CREATED, DELETED)) \
+                         "size", "content_md5", "access_tier", first_delivery=True,
+                         where=F.col("event_type").isin(CREATED, DELETED)) \
         .join(listed, "container_id").where(F.col("event_time") <= F.col("listed_at"))
     facts = latest_facts(events, KEYS).select(
         *KEYS, F.col("cd.created").alias("in_feed"), F.col("cd.size").alias("feed_size"),

@@ -145,8 +145,8 @@ def daily_net_bytes(spark: SparkSession, root: str) -> DataFrame:
     raw events. Before its first event an object holds what the inventory
     lists for it if its first event is a delete, else nothing.
     """
-    events = read_events(spark, root, "event_type", "event_time", "container_id", "name", "sequencer", "size") \
-        .where(F.col("event_type").isin("BlobCreated", "BlobDeleted"))
+    events = read_events(spark, root, "event_type", "event_time", "container_id", "name", "sequencer", "size",
+                         where=F.col("event_type").isin("BlobCreated", "BlobDeleted"))
     per_day = events.groupBy("container_id", "name", utc_date("event_time").alias("day")).agg(
         F.max(F.struct("sequencer", (F.col("event_type") == "BlobCreated").alias("created"),
                        F.coalesce("size", F.lit(0)).alias("size"))).alias("last"),

@@ -7,7 +7,7 @@ runs once per distinct digest and is joined back to the objects after.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from objtable.sources import read_table
@@ -17,9 +17,12 @@ from objtable.sources.tables import LISTING_IDENTITY, distinct_listings
 IDENTITY = LISTING_IDENTITY
 
 
-def latest_payloads(spark: SparkSession, root: str, min_bytes: int | None = None) -> DataFrame:
+def latest_payloads(spark: SparkSession, root: str, min_bytes: int | None = None,
+                    measures: list[Column] | None = None) -> DataFrame:
     """Per (container_id, name, version_id) the latest fetch with content (null version is one value).
 
+    Given ``measures`` of the content, these are taken first and the bytes are not shuffled.
+
     The window partitions by object identity, which holds a handful of
     fetches, never a large group.
     """
@@ -27,7 +30,7 @@ def latest_payloads(spark: SparkSession, root: str, min_bytes: int | None = None
     if min_bytes is not None:
         payloads = payloads.where(F.octet_length("content") >= min_bytes)
     w = Window.partitionBy(*IDENTITY).orderBy(F.col("fetched_at").desc())
-    return payloads.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return payloads.select(*IDENTITY, "fetched_at", *(measures or ["content"])).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def object_table(payloads: DataFrame) -> DataFrame:
@@ -58,9 +61,8 @@ FROM p
 
 def payload_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     """Fetched bytes checked against the size and MD5 the listing claims."""
-    fetched = latest_payloads(spark, root).select(
-        *IDENTITY, F.octet_length("content").cast("long").alias("actual_size"),
-        F.md5("content").alias("computed_md5"))
+    fetched = latest_payloads(spark, root, measures=[
+        F.octet_length("content").cast("long").alias("actual_size"), F.md5("content").alias("computed_md5")])
     listed = distinct_listings(read_table(spark, root, "listings").select(*IDENTITY, "size", "content_md5")) \
         .select(F.col("container_id").alias("l_c"), F.col("name").alias("l_n"),
                 F.col("version_id").alias("l_v"), F.col("size").alias("listed_size"),
@@ -215,8 +217,7 @@ def orphan_payloads(spark: SparkSession, root: str) -> DataFrame:
     Columns: container_id, name, version_id, size, fetched_at, listed_state
     ('absent' when never listed, 'soft_deleted', 'noncurrent').
     """
-    fetched = latest_payloads(spark, root).select(
-        *IDENTITY, F.octet_length("content").cast("long").alias("size"), "fetched_at")
+    fetched = latest_payloads(spark, root, measures=[F.octet_length("content").cast("long").alias("size")])
     listed = distinct_listings(read_table(spark, root, "listings")
                                .select(*IDENTITY, "deleted", "is_current_version")) \
         .select(F.col("container_id").alias("l_c"), F.col("name").alias("l_n"), F.col("version_id").alias("l_v"),

@@ -92,8 +92,15 @@ def distinct_events(events: DataFrame, first_delivery: bool = False) -> DataFram
 
 
 def read_events(spark: SparkSession, root: str, *columns: str,
-                first_delivery: bool = False) -> DataFrame:
+                first_delivery: bool = False, where: Column | None = None) -> DataFrame:
+    """Feed events counted once, of those that ``where`` keeps.
+
+    The filter runs before redeliveries are removed, so it may only use what all deliveries
+    of an event share: its type, event time, container and name.
+    """
     events = read_table(spark, root, "change_events")
+    if where is not None:
+        events = events.where(where)
     if columns:
         keep = ["event_id", *(["ingested_at"] if first_delivery else []), *columns]
         events = events.select(*dict.fromkeys(keep))

@@ -1,12 +1,10 @@
 """Streaming per-minute request and error counts from the access log.
 
-The log is read as a file stream; a line whose ``request_id`` was seen
-before is dropped by stream state (kept in the checkpoint, so it survives
-restarts). Each batch writes its per-(account, minute) counts to its own
-folder and the final table sums them, so batch splits do not matter. The
-state holds every request id; on a cluster use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) so it lives on local
-disks of the executors rather than in their heaps.
+The log is read as a file stream. Each batch writes the lines it is first to
+bring, by day, and compares its own only with those of the same days: copies
+of a line are equal, so they fall on one day, and no state grows with the log.
+Each batch's per-(account, minute) counts go to its own folder and the final
+table sums them, so batch splits do not matter.
 """
 
 from __future__ import annotations
@@ -14,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from objtable.functions.timefn import utc_trunc
+from objtable.functions.timefn import utc_date, utc_trunc
 from objtable.session import scratch_path
 from objtable.sources.schemas import REQUESTS
-from objtable.streaming.batches import read_batches, read_stream, run_to_end, with_batch_id, write_batch
+from objtable.streaming.batches import read_batches, read_stream, run_to_end, with_batch_id, write_batch, write_new_rows
 
 LOG_GLOB = "requests*.parquet"
 
@@ -35,11 +33,12 @@ def minute_counts_stream(spark: SparkSession, source_dir: str, work_dir: str, gl
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Per account and UTC minute: requests, 4xx, 5xx and bytes out, repeated lines counted once."""
     counts_out = f"{work_dir}/counts"
-    stream = read_stream(spark, source_dir, "requests", glob, max_files_per_trigger) \
-        .dropDuplicates(["request_id"])
+    stream = read_stream(spark, source_dir, "requests", glob, max_files_per_trigger).select(
+        "request_id", "account_id", "request_time", "status_code", "response_bytes", utc_date("request_time").alias("day"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_minute_counts(batch), counts_out, batch_id)
+        fresh = write_new_rows(batch.dropDuplicates(["request_id"]), f"{work_dir}/lines", batch_id, "request_id", "day")
+        write_batch(_minute_counts(fresh), counts_out, batch_id)
 
     run_to_end(stream, handle, f"{work_dir}/_checkpoint")
     schema = with_batch_id(_minute_counts(spark.createDataFrame([], REQUESTS)).schema)

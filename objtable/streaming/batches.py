@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from objtable.sources.schemas import SCHEMAS
@@ -60,6 +61,25 @@ def read_batches(spark: SparkSession, output: str, schema: StructType) -> DataFr
         raise
 
 
+def write_new_rows(rows: DataFrame, output: str, batch_id: int, key: str, day: str) -> DataFrame:
+    """Write those of a batch's rows whose ``key`` no earlier batch has written, and return them.
+
+    ``rows`` are distinct on ``key``. Copies of a row share its ``day``, by which the output
+    is partitioned, so only the days that this batch touches are read again.
+    """
+    spark = rows.sparkSession
+    rows = rows.persist()
+    days = [r[0] for r in rows.select(day).distinct().collect()]
+    touched = F.col(day).isin([d for d in days if d is not None])
+    if None in days:
+        touched = touched | F.col(day).isNull()
+    seen = read_batches(spark, output, with_batch_id(rows.schema)) \
+        .where((F.col("batch_id") < batch_id) & touched).select(F.col(key).alias("_seen"))
+    write_batch(rows.join(seen, F.col(key).eqNullSafe(F.col("_seen")), "left_anti"), output, batch_id, [day])
+    rows.unpersist()
+    return spark.read.schema(rows.schema).parquet(batch_folder(output, batch_id))
+
+
 def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                name: str | None = None) -> None:
     """Process everything available now, batch by batch, then stop."""

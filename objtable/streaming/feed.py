@@ -13,9 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from objtable.functions.paths import check_prefix, rebase, top_folder
+from objtable.functions.paths import check_disjoint, check_prefix, rebase, top_folder
 from objtable.functions.timefn import utc_date, utc_trunc
 from objtable.operators.feed import CREATED, DELETED, latest_facts, merge_facts
 from objtable.session import scratch_path
@@ -28,6 +28,7 @@ from objtable.streaming.batches import (
     run_to_end,
     with_batch_id,
     write_batch,
+    write_new_rows,
 )
 
 KEYS = ["container_id", "name"]
@@ -72,15 +73,8 @@ def ingest_change_feed(spark: SparkSession, source_dir: str, work_dir: str,
         first = batch.where(required).groupBy("event_id").agg(
             F.min(F.struct("ingested_at", *others)).alias("f")) \
             .select("event_id", *[F.col(f"f.{c}").alias(c) for c in ["ingested_at", *others]]) \
-            .withColumn("event_date", utc_date("event_time"))
-        days = [r[0] for r in first.select("event_date").distinct().collect()]
-        if days:
-            seen = read_batches(spark, events_out, out_schema) \
-                .where((F.col("batch_id") < batch_id) & F.col("event_date").isin(*days)) \
-                .select("event_id")
-            fresh = first.join(seen, "event_id", "left_anti")
-            write_batch(fresh.select(*EVENT_COLUMNS, "event_date"), events_out, batch_id,
-                        partition_by=["event_date"])
+            .select(*EVENT_COLUMNS, utc_date("event_time").alias("event_date"))
+        write_new_rows(first, events_out, batch_id, "event_id", "event_date")
         batch.unpersist()
 
     stream = read_stream(spark, source_dir, "change_events", glob, max_files_per_trigger)
@@ -109,19 +103,15 @@ def hourly_counts_stream(spark: SparkSession, source_dir: str, work_dir: str, gl
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Events per container and event-time hour; events over 48 hours late are dropped.
 
-    Redeliveries are removed by stream state keyed on (event_id,
-    event_time) under a 48-hour event-time watermark. Arriving in order and
-    never dated after its arrival, an event that passes the lateness rule is
-    never behind that watermark, so the watermark only bounds the state; it
-    drops nothing the rule keeps. (A feed with future-dated events would
-    need the de-duplication without a watermark, as the minute counts do.)
+    An event's own delay decides, not a watermark, so the counts don't depend
+    on how the feed is split into batches, even if an event is dated after its
+    arrival. Redeliveries are told by the events that earlier batches wrote.
     """
     counts_out = f"{work_dir}/counts"
     t = F.col("event_type")
     stream = read_stream(spark, source_dir, "change_events", glob, max_files_per_trigger) \
         .where(F.unix_micros("ingested_at") - F.unix_micros("event_time") <= F.lit(LATE_LIMIT_US)) \
-        .withWatermark("event_time", "48 hours") \
-        .dropDuplicates(["event_id", "event_time"])
+        .select("event_id", "event_type", "event_time", "container_id", utc_date("event_time").alias("day"))
 
     def counts(df: DataFrame) -> DataFrame:
         return df.groupBy("container_id", utc_trunc("event_time", "hour").alias("window_start")).agg(
@@ -131,7 +121,8 @@ def hourly_counts_stream(spark: SparkSession, source_dir: str, work_dir: str, gl
             F.count(F.lit(1)).alias("n_events"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(counts(batch), counts_out, batch_id)
+        fresh = write_new_rows(batch.dropDuplicates(["event_id"]), f"{work_dir}/events", batch_id, "event_id", "day")
+        write_batch(counts(fresh), counts_out, batch_id)
 
     run_to_end(stream, handle, f"{work_dir}/_checkpoint")
     schema = with_batch_id(counts(spark.createDataFrame([], CHANGE_EVENTS)).schema)
@@ -171,13 +162,18 @@ def start_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _start_snapshot(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """The starting inventory of a merge, written once and reused by every restart."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    return materialize(spark, start_inventory(spark, root), "merge_start", path)
+    """The starting inventory of a merge, written once and reused by every restart.
+
+    Each attempt has its own folder and is listed in ``finished`` once complete, so a
+    restart never takes up what a stopped attempt left behind.
+    """
+    finished = read_batches(spark, f"{path}/finished", StructType([StructField("folder", StringType())])).first()
+    if finished:
+        return spark.read.parquet(finished["folder"])
+    folder = f"{path}/{uuid.uuid4().hex}"
+    start = materialize(spark, start_inventory(spark, root), "merge_start", folder)
+    spark.range(1).select(F.lit(folder).alias("folder")).write.mode("append").parquet(f"{path}/finished")
+    return start
 
 
 def apply_facts(start: DataFrame, facts: DataFrame) -> DataFrame:
@@ -233,7 +229,7 @@ def inventory_feed_merge(spark: SparkSession, root: str, work_dir: str | None =
 
 
 INVENTORY_FEED_MERGE_SQL = """
-WITH e AS (SELECT DISTINCT ON (event_id) * FROM change_events),
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM change_events ORDER BY event_id, ingested_at),
 cur AS (
   SELECT DISTINCT ON (container_id, name, version_id) *
   FROM listings WHERE NOT deleted AND COALESCE(is_current_version, TRUE)
@@ -282,16 +278,19 @@ def busiest_feed_folder(spark: SparkSession, root: str) -> tuple[int, str]:
 
 
 def replicate_from_feed(spark: SparkSession, source_dir: str, work_dir: str, src_container: int,
-                        src_prefix: str, dst_prefix: str, glob: str = FEED_GLOB,
+                        src_prefix: str, dst_container: int, dst_prefix: str, glob: str = FEED_GLOB,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay the feed of one folder into a destination folder; the destination ends as its mirror.
 
+    Within one container the two folders must not overlap: the copies would enter the source's feed.
+
     Creates and deletes count by sequencer, not arrival, so late events take
     effect in the right order. Returns the destination inventory
     ``name, size, content_md5, source_name``, written as a new table.
     """
     check_prefix(src_prefix, what="source prefix")
     check_prefix(dst_prefix, what="destination prefix")
+    check_disjoint(src_prefix, dst_prefix, same_namespace=src_container == dst_container)
     facts_out = f"{work_dir}/facts"
     stream = read_stream(spark, source_dir, "change_events", glob, max_files_per_trigger) \
         .where((F.col("container_id") == src_container) & F.col("name").startswith(src_prefix)
@@ -311,8 +310,8 @@ def replicate_from_feed(spark: SparkSession, source_dir: str, work_dir: str, src
 
 
 def feed_driven_replication(spark: SparkSession, root: str, src_container: int | None = None,
-                            src_prefix: str | None = None, dst_prefix: str | None = None,
-                            work_dir: str | None = None) -> DataFrame:
+                            src_prefix: str | None = None, dst_container: int | None = None,
+                            dst_prefix: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Replicate a folder by replaying its change feed (by default the feed's busiest folder
     into the sibling folder ``<folder>-replica/`` of the same container)."""
     if src_container is None or src_prefix is None:
@@ -320,11 +319,11 @@ def feed_driven_replication(spark: SparkSession, root: str, src_container: int |
     if dst_prefix is None:
         dst_prefix = src_prefix.rstrip("/") + "-replica/"
     return replicate_from_feed(spark, root, _work_dir(spark, "replication", work_dir), src_container,
-                               src_prefix, dst_prefix)
+                               src_prefix, src_container if dst_container is None else dst_container, dst_prefix)
 
 
 FEED_DRIVEN_REPLICATION_SQL = """
-WITH e AS (SELECT DISTINCT ON (event_id) * FROM change_events),
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM change_events ORDER BY event_id, ingested_at),
 pc AS (SELECT container_id FROM e GROUP BY 1 ORDER BY COUNT(*) DESC, container_id LIMIT 1),
 pp AS (
   SELECT split_part(name, '/', 1) || '/' AS p FROM e

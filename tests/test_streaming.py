@@ -79,7 +79,7 @@ def test_replication_survives_restart(spark, small, scratch):
     paths = _split(small, "change_events", "ingested_at", src)
     container, prefix = feed_stream.busiest_feed_folder(spark, small)
     out = _run_in_two_phases(paths, lambda: feed_stream.replicate_from_feed(
-        spark, src, f"{scratch}/work", container, prefix, prefix.rstrip("/") + "-replica/",
+        spark, src, f"{scratch}/work", container, prefix, container, prefix.rstrip("/") + "-replica/",
         max_files_per_trigger=1))
     assert spark_rows(out) == duck_rows(connect(small), feed_stream.FEED_DRIVEN_REPLICATION_SQL)
 
