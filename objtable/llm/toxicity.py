@@ -11,6 +11,7 @@ the text's length, give a probability by logistic regression.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -19,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from objtable.llm.filters import possible_partners
 from objtable.llm.labelled import held_out, training_labels
+from objtable.sources.sinks import materialize
 
 #: Cyrillic and Greek letters that look Latin, and digits and signs used for letters.
-LOOKALIKES = str.maketrans("аеорсухіјѕԁɡο" + "αν" + "013457@$", "aeopcyxijsdgo" + "av" + "oieastas")
+LOOKALIKES = dict(zip("аеорсухіјѕԁɡο" + "αν" + "013457@$", "aeopcyxijsdgo" + "av" + "oieastas", strict=True))
 _SHORTEST, _LONGEST = 4, 9
 _LETTERS = re.compile(r"[^\W\d_]+")
 _MIN_TOXIC, _MIN_WEIGHT, _MAX_STEMS = 4, 3.0, 5000
@@ -31,37 +32,49 @@ _MIN_TOXIC, _MIN_WEIGHT, _MAX_STEMS = 4, 3.0, 5000
 
 def fold(text: str | None) -> str:
     """Lower case without disguises, one space before each word and at the end."""
-    return " " + " ".join((text or "").lower().translate(LOOKALIKES).split()) + " "
+    text = (text or "").lower()
+    for sign, letter in LOOKALIKES.items():  # many times faster than str.translate outside ASCII
+        text = text.replace(sign, letter)
+    return " " + " ".join(text.split()) + " "
 
 
-def _stem_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stems and whole words (with a space behind) of each labelled document, once each."""
+def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many labelled documents of a batch each stem and whole word (with a space behind) occurs."""
     for batch in batches:
-        for at in range(batch.num_rows):
-            words = set(_LETTERS.findall(fold(batch.column("text")[at].as_py())))
-            stems = {w[:n] for w in words for n in range(_SHORTEST, min(len(w), _LONGEST) + 1)} | {w + " " for w in words if len(w) >= _SHORTEST}
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(stems), pa.string()), pa.array(np.full(len(stems), batch.column("label")[at].as_py(), np.int32))],
-                                             names=["stem", "label"])
+        toxic, clean = Counter(), Counter()
+        for text, label in zip(batch.column("text"), batch.column("label").to_pylist(), strict=True):
+            words = {w for w in _LETTERS.findall(fold(text.as_py())) if len(w) >= _SHORTEST}
+            (toxic if label else clean).update({w[:n] for w in words for n in range(_SHORTEST, min(len(w), _LONGEST) + 1)} | {w + " " for w in words})
+        stems = list(toxic | clean)
+        yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), *(pa.array([c[s] for s in stems], pa.int64()) for c in (toxic, clean))], names=["stem", "toxic", "clean"])
 
 
 def _automaton(lexicon: dict[str, float], exceptions: set[str]) -> ahocorasick.Automaton:
+    """Finds stems and excepted words: length, the stem's weight or None, and whether the whole word is excepted."""
     found = ahocorasick.Automaton()
-    for stem, weight in lexicon.items():
-        found.add_word(" " + stem, (len(stem) + 1, weight))
-    for word in exceptions:
-        found.add_word(" " + word, (len(word) + 1, 0.0))
+    whole = {word.rstrip() for word in exceptions}
+    for start in lexicon.keys() | whole:
+        found.add_word(start, (len(start), lexicon.get(start), start in whole))
     if len(found):
         found.make_automaton()
     return found
 
 
+def _in_word(character: str) -> bool:
+    return character.isalnum() or character == "_"
+
+
 def _measure(found: ahocorasick.Automaton, text: str | None) -> tuple[float, float]:
     """The weight found in a text, damped, and its share of the words; the longest match at a place counts."""
-    text = fold(re.sub(r"[^\w@$]+", " ", text or ""))
+    text = fold(text)
     places: dict[int, tuple[int, float]] = {}
-    for end, (length, weight) in found.iter(text) if len(found) else ():
-        start = end - length
-        if length > places.get(start, (0, 0.0))[0]:
+    for last, (length, weight, excepted) in found.iter(text) if len(found) else ():
+        start = last + 1 - length
+        if _in_word(text[start - 1]):
+            continue
+        if excepted and not _in_word(text[last + 1]):
+            length, weight = length + 1, 0.0
+        if weight is not None and length > places.get(start, (0, 0.0))[0]:
             places[start] = length, weight
     total = sum(weight for _, weight in places.values())
     return float(np.log1p(total)), total / (1 + text.count(" ")) ** 0.5
@@ -85,8 +98,9 @@ def learn_lexicon(texts: DataFrame) -> tuple[dict[str, float], set[str]]:
     """
     size = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     toxic, clean = size.get(1, 0), size.get(0, 0)
-    counts = texts.select("text", "label").mapInArrow(_stem_rows, "stem string, label int").groupBy("stem").agg(
-        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    counts = (texts.select("text", "label").mapInArrow(_stem_counts, "stem string, toxic long, clean long")
+              .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    counts = materialize(texts.sparkSession, counts.where((F.col("toxic") >= _MIN_TOXIC) | F.expr("toxic = 0 and clean >= 2 and stem like '% '")), "stems")
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     rows = (counts.where(F.col("toxic") >= _MIN_TOXIC).withColumn("weight", weight).where(F.col("weight") >= _MIN_WEIGHT)
             .orderBy(F.desc("weight"), "stem").limit(_MAX_STEMS).collect())
@@ -109,8 +123,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_0
     texts when there is no toxic document to learn from.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    known = training_labels(labels, "toxic", max_labelled)
-    texts = docs.where(possible_partners(known, "doc_id")("doc_id")).join(known, "doc_id").select("text", "label")
+    known = F.broadcast(training_labels(labels, "toxic", max_labelled))  # two numbers a row, at most max_labelled rows
+    texts = materialize(docs.sparkSession, docs.join(known, "doc_id").select("text", "label"), "labelled-texts")
     lexicon, exceptions = learn_lexicon(texts)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
