@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from objtable.session import scratch_path
+from objtable.sources.sinks import materialize
 
 CREATED, DELETED = "BlobCreated", "BlobDeleted"
 TIER_CHANGED, PROPERTIES_UPDATED = "BlobTierChanged", "BlobPropertiesUpdated"
@@ -80,17 +80,18 @@ def copy_parents(events: DataFrame) -> DataFrame:
         F.col("c.pn").alias("parent_name"))
 
 
-def follow_chains(parents: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def follow_chains(parents: DataFrame) -> DataFrame:
     """Root and hop count of every copy, following parents while they are copies.
 
     A frontier of unfinished chains is joined with the parent map once per
     step, so the number of jobs grows with the longest chain, not with the
     data. Each chain carries the objects it has visited; a parent already
-    visited ends the chain at the current object. The frontier is written
-    to the shared staging folder after each step (``checkpoint_every``), so
-    plans stay short and a lost executor costs one step, not the chain.
+    visited ends the chain at the current object. The parent map is written
+    to the shared staging folder once, and every step once, so the events are
+    read a single time and a lost executor costs one step, not the chain.
     """
     spark = parents.sparkSession
+    parents = materialize(spark, parents, "copy_parents")
     step = parents.select(
         F.col("container_id").alias("sc"), F.col("name").alias("sn"),
         F.col("parent_container_id").alias("cc"), F.col("parent_name").alias("cn"),
@@ -101,25 +102,17 @@ def follow_chains(parents: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     pmap = parents.select(F.col("container_id").alias("cc"), F.col("name").alias("cn"),
                           F.col("parent_container_id").alias("nc"), F.col("parent_name").alias("nn"))
     done_parts = []
-    i = 0
     while True:
         nxt = step.join(pmap, ["cc", "cn"], "left")
         revisit = F.array_contains(F.col("seen"), F.struct(F.col("nc").alias("c"), F.col("nn").alias("n")))
         moves = F.col("nn").isNotNull() & ~revisit
-        advanced = nxt.where(moves).select(
+        stepped = materialize(spark, nxt.withColumn("moves", F.coalesce(moves, F.lit(False))), "copy_chains")
+        advanced = stepped.where("moves").select(
             "sc", "sn", F.col("nc").alias("cc"), F.col("nn").alias("cn"),
             (F.col("hops") + 1).alias("hops"),
             F.concat("seen", F.array(F.struct(F.col("nc").alias("c"), F.col("nn").alias("n"))))
             .alias("seen"))
-        finished = nxt.where(~moves).select("sc", "sn", "cc", "cn", "hops")
-        i += 1
-        if i % checkpoint_every == 0:
-            path = scratch_path(spark, "copy_chains")
-            advanced.write.parquet(path + "/active")
-            finished.write.parquet(path + "/done")
-            advanced = spark.read.parquet(path + "/active")
-            finished = spark.read.parquet(path + "/done")
-        done_parts.append(finished)
+        done_parts.append(stepped.where("not moves").select("sc", "sn", "cc", "cn", "hops"))
         if advanced.isEmpty():
             break
         step = advanced

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from objtable.sources.sinks import materialize
+
 
 def frequent_items(df: DataFrame, keys: list[str], error: float = 0.00025) -> DataFrame:
     """Per-key lower-bound counts that undercount by at most ``error * N``, plus N.
@@ -61,7 +63,8 @@ def frequent_items(df: DataFrame, keys: list[str], error: float = 0.00025) -> Da
         out.append(marker)
         yield pd.concat(out, ignore_index=True) if len(out) > 1 else marker
 
-    summaries = df.select(*keys).mapInPandas(summarize, out_schema)
+    # Both the counts and their total read the summaries; stored, they cost one pass over the rows.
+    summaries = materialize(df.sparkSession, df.select(*keys).mapInPandas(summarize, out_schema), "summaries")
     total = summaries.agg(F.sum("_rows").alias("total"))
     counted = summaries.where(F.col("_rows").isNull()).groupBy(*keys) \
         .agg(F.sum("_cnt").cast("long").alias("est"))

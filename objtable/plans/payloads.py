@@ -172,9 +172,13 @@ def near_duplicate_payloads(spark: SparkSession, root: str, threshold: float = 0
        0.999, a pair at 0.5 with about 0.3 and one at 0.3 with under 0.02,
        which keeps families of loosely similar contents from producing
        quadratic candidate lists.
-    3. Candidates are verified with the exact Jaccard similarity of their
-       shingle sets (in Spark) and expanded back to object pairs.
+    3. Candidates whose signatures agree far less than ``threshold`` asks (by
+       six standard errors, so one pair in a billion at the threshold is lost)
+       go before any shingle set is moved. The rest are verified with the exact
+       Jaccard similarity of their shingle sets and expanded back to object pairs.
     """
+    values = bands * rows_per_band
+    least_equal = values * threshold - 6 * (values * threshold * (1 - threshold)) ** 0.5
     objects = object_table(latest_payloads(spark, root, min_bytes))
     contents = objects.groupBy("digest").agg(F.first("content").alias("content"))
     signed = contents.mapInPandas(shingle_and_sign(width, bands * rows_per_band),
@@ -187,6 +191,10 @@ def near_duplicate_payloads(spark: SparkSession, root: str, threshold: float = 0
     right = banded.select(F.col("digest").alias("db"), "band", "bucket")
     candidates = left.join(right, ["band", "bucket"]).where(F.col("da") < F.col("db")) \
         .select("da", "db").distinct()
+    equal = F.size(F.filter(F.zip_with("siga", "sigb", lambda x, y: x == y), lambda same: same))
+    candidates = candidates.join(signed.select(F.col("digest").alias("da"), F.col("sig").alias("siga")), "da") \
+        .join(signed.select(F.col("digest").alias("db"), F.col("sig").alias("sigb")), "db") \
+        .where(equal >= least_equal).select("da", "db")
     sa = signed.select(F.col("digest").alias("da"), F.col("sh").alias("sha"))
     sb = signed.select(F.col("digest").alias("db"), F.col("sh").alias("shb"))
     scored = candidates.join(sa, "da").join(sb, "db").select(
