@@ -40,8 +40,8 @@ def shingle_sets(column: pa.Array, shingle_words: int) -> list[np.ndarray]:
             for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
 
 
-def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Callable[[Column | str], Column]:
-    """A function from a text column to fingerprints. Texts without words, and nulls, get an empty one."""
+def _signer() -> Callable[[np.ndarray], str]:
+    """A function from a shingle set to its fingerprint; an empty set has an empty one."""
     rng = np.random.default_rng(5)
     scale = rng.integers(0, 2**31, (VALUES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     shift = rng.integers(0, 2**32, (VALUES, 1), dtype=np.uint32)
@@ -54,6 +54,13 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Callable[[Column | str],
             low = np.minimum(low, (small[at:at + _BLOCK] * scale + shift).min(axis=1))
         return mix(low.astype(np.uint64)).astype(np.uint8).tobytes().hex()
 
+    return one
+
+
+def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Callable[[Column | str], Column]:
+    """A function from a text column to fingerprints. Texts without words, and nulls, get an empty one."""
+    one = _signer()
+
     @F.pandas_udf("string")
     def prints(texts: pd.Series) -> pd.Series:
         return pd.Series([one(s) for column in _text_slices(texts) for s in shingle_sets(column, shingle_words)], dtype=object)
@@ -61,16 +68,24 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Callable[[Column | str],
     return prints
 
 
+def _alike(x: str, y: str) -> float:
+    """The similarity that two fingerprints tell, 0 to 1; values that agree by chance are taken off."""
+    if not x or not y:
+        return float(x == y)
+    same = np.mean(np.frombuffer(bytes.fromhex(x), np.uint8) == np.frombuffer(bytes.fromhex(y), np.uint8))
+    return max(0.0, float(same - 1 / 256) / (1 - 1 / 256))
+
+
 @F.pandas_udf(DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """The similarity that two fingerprints tell, 0 to 1; values that agree by chance are taken off."""
-    def one(x: str, y: str) -> float:
-        if not x or not y:
-            return float(x == y)
-        same = np.mean(np.frombuffer(bytes.fromhex(x), np.uint8) == np.frombuffer(bytes.fromhex(y), np.uint8))
-        return max(0.0, float(same - 1 / 256) / (1 - 1 / 256))
+    """The similarity of two columns of fingerprints."""
+    return pd.Series([_alike(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
 
-    return pd.Series([one(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
+
+def _jaccard(x: np.ndarray, y: np.ndarray) -> float:
+    """The exact similarity of two shingle sets; two empty ones are equal."""
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return common / (len(x) + len(y) - common) if len(x) + len(y) else 1.0
 
 
 def jaccard(shingle_words: int = SHINGLE_WORDS) -> Callable[[Column | str, Column | str], Column]:
@@ -78,8 +93,7 @@ def jaccard(shingle_words: int = SHINGLE_WORDS) -> Callable[[Column | str, Colum
     @F.pandas_udf("double")
     def exact(a: pd.Series, b: pd.Series) -> pd.Series:
         sets = [[s for column in _text_slices(x) for s in shingle_sets(column, shingle_words)] for x in (a, b)]
-        common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets, strict=True)]
-        return pd.Series([n / (len(x) + len(y) - n) if len(x) + len(y) else 1.0 for n, x, y in zip(common, *sets, strict=True)], dtype=float)
+        return pd.Series([_jaccard(x, y) for x, y in zip(*sets, strict=True)], dtype=float)
 
     return exact
 
@@ -104,6 +118,20 @@ def similar_documents(docs: DataFrame, least: float = 0.8, shingle_words: int =
             .select("doc_id", "match_id", jaccard(shingle_words)("text", "match_text").alias("jaccard")).where(F.col("jaccard") >= least))
 
 
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All comparisons of a row in one pass, so that a task needs one Python worker and each text is cut once."""
+    sign = _signer()
+    for batch in slices(batches, "text", _BATCH_BYTES):
+        out = []
+        for part in (batch.slice(at, 64) for at in range(0, batch.num_rows, 64)):
+            for text, edited, following in zip(*(shingle_sets(part.column(c), SHINGLE_WORDS) for c in ("text", "edited", "following")), strict=True):
+                own, other = sign(text), sign(edited)
+                out.append((own, other, _alike(own, other), _alike(own, sign(following)), _jaccard(text, edited)))
+        found = [pa.array(column, kind) for column, kind in zip(zip(*out, strict=True), [pa.string()] * 2 + [pa.float64()] * 3, strict=True)]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "n_chars", "edited_sha256")), *found],
+                                         names=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "jaccard_edited"])
+
+
 def compare_versions(texts: DataFrame) -> DataFrame:
     """Fingerprints of texts and their edited versions, and how alike they are.
 
@@ -112,9 +140,7 @@ def compare_versions(texts: DataFrame) -> DataFrame:
     similarity to the edited version by fingerprint (near_edited) and on full sets
     (jaccard_edited), and to the other document (near_next). Null texts count as empty.
     """
-    prints = fingerprint()
-    found = texts.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-                         F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"), prints("text").alias("fingerprint"),
-                         prints("edited").alias("edited_fingerprint"), prints("following").alias("_following"), jaccard()("text", "edited").alias("jaccard_edited"))
-    return found.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-                        likeness("fingerprint", "_following").alias("near_next"), "jaccard_edited")
+    sized = texts.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+                         F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"), "text", "edited", "following")
+    return sized.mapInArrow(_compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+                                      "near_edited double, near_next double, jaccard_edited double")
