@@ -1,13 +1,16 @@
 """Text quality scores from random-indexing word vectors and a small neural network.
 
-Words are told apart by their shape: letter case, digits and punctuation, each run
-as one sign, and whether the word repeats the one before. Open vocabularies and
-unseen languages thus share a bounded set of terms. Every term has a sparse random
-index vector; a term's word vector sums the index vectors of its neighbours over the
-whole corpus. A document is the mean of its word vectors, joined by the extremes over
-its passages, so that one bad passage in a long text still shows.
-
-A two-layer network turns that into a probability. Its temperature is fitted on
+Words are runs of letters and digits without regard to case, hashed into a fixed large
+number of terms. Every term has a sparse random index vector; a term's word vector sums
+the index vectors of its neighbours over the whole corpus, so words used alike have like
+vectors. A document is the mean of its word vectors, joined by the extremes over its
+passages, so that one bad passage in a long text still shows. How well neighbouring words
+fit each other tells sentences from words thrown together.
+
+The shapes of words say more: letter case, digits and punctuation, each run as one sign,
+and whether the word repeats the one before. Shapes have vectors and features of their own.
+
+A two-layer network turns all that into a probability. Its temperature is fitted on
 labelled rows that the weights haven't seen.
 """
 
@@ -23,9 +26,9 @@ from pyspark.sql import functions as F
 
 from objtable.llm.filters import possible_partners
 from objtable.llm.labelled import held_out, training_labels
-from objtable.llm.words import Words, flat_text, slices
+from objtable.llm.words import ALPHANUMERIC, Words, flat_text, slices
 
-_TERMS, _DIM, _PASSAGE, _REACH = 1024, 24, 24, 2
+_TERMS, _SHAPES, _DIM, _PASSAGE, _REACH = 1 << 17, 1 << 10, 24, 24, 2
 _BATCH_BYTES = 4 << 20
 
 
@@ -37,8 +40,14 @@ def _shape_signs() -> np.ndarray:
     return signs
 
 
-def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _word_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The term of every word, and where each row's words begin."""
+    words = Words(column, ALPHANUMERIC, fold_case=True)
+    return (words.hashes() % np.uint64(_TERMS)).astype(np.int64), words.first
+
+
+def _shape_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shape of every run without white space, and where each row's runs begin."""
     words = Words(column)
     hashes = words.hashes()
     data, rows = flat_text(column)
@@ -50,36 +59,58 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shapes = Words(pa.Array.from_buffers(pa.large_string(), len(column), [None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(signs[new])])).hashes()
     again = np.zeros(len(hashes), bool)
     again[1:] = hashes[1:] == hashes[:-1]
-    return ((shapes + again.astype(np.uint64)) % np.uint64(_TERMS)).astype(np.int64), words.first
+    return ((shapes + again.astype(np.uint64)) % np.uint64(_SHAPES)).astype(np.int64), words.first
+
+
+def _index_vectors() -> np.ndarray:
+    """The random index vectors of all words, then of all shapes."""
+    return np.random.default_rng(4).choice(np.array([-1, 0, 0, 1], np.int8), (_TERMS + _SHAPES, _DIM))
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", _BATCH_BYTES):
-        terms, first = _terms(batch.column("text"))
-        rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        pairs = [terms[:-d][same] * _TERMS + terms[d:][same] for d in range(1, _REACH + 1) if len(same := rows[:-d] == rows[d:])]
-        found, n = np.unique(np.concatenate([*pairs, np.empty(0, np.int64)]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["pair", "n"])
+def _add_neighbours(sums: np.ndarray, index: np.ndarray, terms: np.ndarray, first: np.ndarray) -> None:
+    """Add to each term's row of ``sums`` the index vectors of its neighbours in the same text."""
+    if not len(terms):
+        return
+    rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    own, near = index[terms], np.zeros((len(terms), _DIM), np.int8)
+    for d in range(1, _REACH + 1):
+        same = (rows[:-d] == rows[d:])[:, None]
+        near[:-d] += own[d:] * same
+        near[d:] += own[:-d] * same
+    order = np.argsort(terms, kind="stable")
+    ranked = terms[order]
+    begins = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
+    sums[ranked[begins]] += np.add.reduceat(near[order], begins, axis=0, dtype=np.int64)
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
-    """A unit vector for each of the 1,024 terms, from the neighbours it has in all of ``docs``."""
-    counts = docs.select("text").mapInArrow(_neighbours, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    rng = np.random.default_rng(4)
-    index = rng.choice([-1.0, 0, 0, 1], (_TERMS, _DIM))
-    a, b, n = counts["pair"].to_numpy(np.int64) // _TERMS, counts["pair"].to_numpy(np.int64) % _TERMS, counts["n"].to_numpy(float)
-    vectors = np.zeros((_TERMS, _DIM))
-    np.add.at(vectors, a, n[:, None] * index[b])
-    np.add.at(vectors, b, n[:, None] * index[a])
+    """Vectors of all words, then of all shapes, from the neighbours they have in all of ``docs``."""
+    index = _index_vectors()
+    columns = [f"v{i}" for i in range(_DIM)]
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((_TERMS + _SHAPES, _DIM), np.int64)
+        for batch in slices(batches, "text", _BATCH_BYTES):
+            _add_neighbours(sums[:_TERMS], index[:_TERMS], *_word_terms(batch.column("text")))
+            _add_neighbours(sums[_TERMS:], index[_TERMS:], *_shape_terms(batch.column("text")))
+        filled = np.flatnonzero(sums.any(axis=1))
+        for at in range(0, len(filled), 10_000):
+            terms = filled[at:at + 10_000]
+            yield pa.RecordBatch.from_arrays([pa.array(terms), *(pa.array(c) for c in sums[terms].T)], names=["term", *columns])
+
+    found = (docs.select("text").mapInArrow(neighbours, "term long, " + ", ".join(f"{c} long" for c in columns))
+             .groupBy("term").agg(*(F.sum(c).alias(c) for c in columns)).toArrow())
+    vectors = np.zeros((_TERMS + _SHAPES, _DIM), np.float32)
+    vectors[found.column("term").to_numpy()] = np.column_stack([found.column(c).to_numpy() for c in columns])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     # A term's own index vector keeps terms with like neighbours apart.
-    return (vectors + index / np.sqrt(_DIM)).astype(np.float32)
+    vectors += index / np.float32(np.sqrt(_DIM))
+    return vectors
 
 
-def pool(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """A row of features for each text: its mean word vector, the extremes over passages, its length."""
-    out = np.zeros((len(column), 3 * _DIM + 1), np.float32)
-    terms, first = _terms(column)
+def _pool(terms: np.ndarray, first: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each text its mean vector, the extremes over passages, its length, and how alike neighbours are."""
+    out = np.zeros((len(first) - 1, 3 * _DIM + 2), np.float32)
     filled = np.flatnonzero(np.diff(first))
     if len(filled):
         n = np.diff(first)[filled]
@@ -87,15 +118,25 @@ def pool(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
         starts = np.cumsum(passages) - passages
         row_of = np.repeat(np.arange(len(filled)), passages)
         begins = first[filled][row_of] + (np.arange(len(row_of)) - starts[row_of]) * _PASSAGE
-        sums = np.add.reduceat(vectors[terms], begins, axis=0)
+        found = vectors[terms]
+        sums = np.add.reduceat(found, begins, axis=0)
         means = sums / np.diff(np.append(begins, len(terms)))[:, None]
         out[filled, :_DIM] = np.add.reduceat(sums, starts, axis=0) / n[:, None]
         out[filled, _DIM:2 * _DIM] = np.maximum.reduceat(means, starts, axis=0)
-        out[filled, 2 * _DIM:-1] = np.minimum.reduceat(means, starts, axis=0)
-        out[filled, -1] = np.log1p(n) / 5
+        out[filled, 2 * _DIM:3 * _DIM] = np.minimum.reduceat(means, starts, axis=0)
+        out[filled, -2] = np.log1p(n) / 5
+        alike = np.zeros(len(terms), np.float32)
+        alike[1:] = np.einsum("ij,ij->i", found[1:], found[:-1])
+        alike[first[filled]] = 0
+        out[filled, -1] = np.add.reduceat(alike, first[filled]) / np.maximum(n - 1, 1)
     return out
 
 
+def pool(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
+    """A row of features for each text, from its words and from their shapes."""
+    return np.hstack([_pool(*_word_terms(column), vectors[:_TERMS]), _pool(*_shape_terms(column), vectors[_TERMS:])])
+
+
 class Network:
     """Two layers, trained by Adam on log loss, with a fitted temperature."""
 

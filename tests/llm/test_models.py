@@ -1,5 +1,7 @@
 """Text models: accuracy on held-out labels, and defined scores for odd rows."""
 
+import random
+
 import pytest
 
 from objtable.llm.quality import quality_classifier, quality_model
@@ -28,6 +30,32 @@ def test_odd_rows_get_scores_without_any_label(spark):
     assert toxicity_scores(docs.limit(0), none).count() == 0
 
 
+def test_bad_text_in_ordinary_spelling_gets_low_scores(spark):
+    # Made-up prose, keyword spam, and prose whose words are thrown together; all are plain lower-case words.
+    rng = random.Random(2)
+    who, does, what = (["farmer", "teacher", "sailor", "doctor"], ["paints", "repairs", "carries", "cleans"], ["boat", "table", "fence", "lamp"])
+    spam = ["casino", "bonus", "cheap", "pills", "winner", "credit", "loan", "jackpot"]
+
+    def sentence():
+        return ["the", rng.choice(who), "slowly", rng.choice(does), "an", "old", rng.choice(what), "today"]
+
+    def mixed(words):
+        out = []
+        for _ in range(20):
+            part = words()
+            while rng.shuffle(part) or out[-1:] == part[:1]:  # no word stands twice in a row, as in prose
+                pass
+            out += part
+        return out
+
+    texts = [[w for _ in range(20) for w in sentence()] if i % 2 else mixed(spam.copy if i % 4 else sentence) for i in range(1200)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(800)], "doc_id long, quality int")
+    scores = docs.select("doc_id", quality_model(spark, docs, labels)("text").alias("s")).where("doc_id >= 800").collect()
+    right = [[(r.s >= 0.5) == bool(r.doc_id % 2) for r in scores if r.doc_id % 4 in kind] for kind in ((1, 3), (2,), (0,))]
+    assert all(sum(r) >= 0.95 * len(r) for r in right)
+
+
 def test_lexicon_sees_through_disguises_and_spares_exceptions(spark):
     # Made-up insult "grobnak" and a harmless longer word that starts like it.
     docs = [(i, f"plain words here {i} " + ("you grobnak " if i % 2 else "a grobnakular bird")) for i in range(400)]
