@@ -1,14 +1,16 @@
 """Secrets in text: known forms by pattern, unknown ones by a battery of randomness tests.
 
 Keys and passwords are random strings; words, names and paths are not. Every string of
-20 characters or more that mixes letters and digits is read in the smallest encoding that
-has all its characters. Three tests ask whether it could be uniformly random there: a
-chi-squared test of how evenly characters are used, a runs test of values above and below
-the middle, and the serial correlation of neighbours. Strings that fail are ordinary text.
+20 characters or more is read in the smallest encoding that has all its characters. The
+signs of encodings also join the parts of paths and addresses, so the parts between them
+are read too, each in its own encoding. Four tests ask whether a string could be uniformly
+random there: a chi-squared test of how evenly characters are used, a runs test of values
+above and below the middle, the serial correlation of neighbours, and whether its letter
+pairs are those of the documents' words. Strings that fail are ordinary text.
 
 Short strings give weak tests. Randomness is therefore rejected under a bound on the share
 of false rejections, by the Benjamini-Hochberg rule over all documents, for each class of
-length on its own. What isn't rejected is reported as a secret.
+length on its own. What isn't rejected is reported as a secret, the longest string at a place.
 """
 
 from __future__ import annotations
@@ -18,13 +20,14 @@ import math
 import re
 import string
 from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from objtable.llm.words import Words, byte_flags, slices
+from objtable.llm.words import Words, byte_flags, flat_text, slices
 from objtable.sources.sinks import materialize
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -34,8 +37,8 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 _ASSIGN_HINTS = (b"passw", b"secret", b"token", b"api")
 _KINDS = ("assign", "access", "hex", "random")
 #: Encodings from the smallest alphabet to the largest, in the order of their values.
-ENCODINGS = [string.digits + "abcdef", string.digits + "ABCDEF", string.ascii_uppercase + "234567", string.digits + string.ascii_lowercase,
-             string.digits + string.ascii_uppercase, string.ascii_uppercase + string.ascii_lowercase + string.digits,
+ENCODINGS = [string.digits + "abcdef", string.digits + "ABCDEF", string.ascii_lowercase, string.ascii_uppercase, string.ascii_uppercase + "234567",
+             string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase, string.ascii_letters, string.ascii_uppercase + string.ascii_lowercase + string.digits,
              string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/", string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_"]
 _LENGTHS = (28, 40, 64)
 _STEPS = 400  # p-values are kept in steps of a twentieth of a power of ten
@@ -43,11 +46,55 @@ _FALSE_REJECTIONS = 0.01
 _BATCH_BYTES = 4 << 20
 
 
-def randomness(text: str) -> float | None:
-    """The p-value of ``text`` being uniformly random in its encoding; null without one."""
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each pair of letters, without regard to case, stands in the texts."""
+    codes = np.full(256, 26, np.int16)
+    codes[65:91] = codes[97:123] = np.arange(26)
+    counts = np.zeros(27 * 27, np.int64)
+    for batch in slices(batches, "text", _BATCH_BYTES):
+        data, rows = flat_text(batch.column("text"))
+        own = codes[data]
+        pairs = own[:-1] * 27 + own[1:]
+        pairs[rows[(rows > 0) & (rows < len(data))] - 1] = 27 * 27 - 1
+        counts += np.bincount(pairs, minlength=27 * 27)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(27 * 27)), pa.array(counts)], names=["pair", "n"])
+
+
+def letter_pairs(docs: DataFrame) -> np.ndarray:
+    """Which of the 26 x 26 pairs of letters are common: the fewest that make up four fifths of those in ``docs`` (text)."""
+    counts = np.zeros(27 * 27, np.int64)
+    for row in docs.select("text").mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        counts[row["pair"]] = row["n"]
+    counts = counts.reshape(27, 27)[:26, :26].ravel()
+    order = np.argsort(-counts, kind="stable")
+    before = np.cumsum(counts[order]) - counts[order]
+    common = np.zeros(26 * 26, bool)
+    common[order[before < 0.8 * counts.sum()]] = True
+    return common.reshape(26, 26)
+
+
+def _like_words(text: str, common: np.ndarray) -> float:
+    """A bound on the chance that random letters have as many common pairs as ``text`` (Chernoff's, for a binomial count)."""
+    codes = np.frombuffer(text.lower().encode(), np.uint8).astype(int) - 97
+    letter = (codes >= 0) & (codes < 26)
+    at = np.flatnonzero(letter[:-1] & letter[1:])
+    expected = float(common.mean())
+    share = float(common[codes[at], codes[at + 1]].mean()) if len(at) else 0.0
+    if share <= expected or expected == 0:
+        return 1.0
+    rest = (1 - share) * math.log((1 - share) / (1 - expected)) if share < 1 else 0.0
+    return math.exp(-len(at) * (share * math.log(share / expected) + rest))
+
+
+def randomness(text: str, pairs: np.ndarray | None = None) -> float | None:
+    """The p-value of ``text`` being uniformly random in its encoding; null without one.
+
+    Strings of letters only are too much like words to be told without ``pairs``, which
+    letter pairs are common; they are null then. So are strings without any letter.
+    """
     text = text.rstrip("=")
     letters = next((e for e in ENCODINGS if set(text) <= set(e)), None)
-    if letters is None or not (re.search(r"\d", text) and re.search("[A-Za-z]", text)):
+    if letters is None or not re.search("[A-Za-z]", text) or (pairs is None and not re.search(r"\d", text)):
         return None
     values, n, k = np.array([letters.index(c) for c in text]), len(text), len(letters)
     chi = float(((np.bincount(values, minlength=k) - n / k) ** 2).sum() * k / n)
@@ -62,7 +109,20 @@ def randomness(text: str) -> float | None:
     centred = values - (k - 1) / 2
     serial = float((centred[1:] * centred[:-1]).sum()) / ((k * k - 1) / 12 * math.sqrt(n - 1))
     tails = [math.erfc(uneven / math.sqrt(2)) / 2, math.erfc(abs(runs) / math.sqrt(2)), math.erfc(abs(serial) / math.sqrt(2))]
-    return min(1.0, 3 * min(tails))
+    if pairs is not None and "z" in letters.lower():
+        tails.append(_like_words(text, pairs))
+    return min(1.0, len(tails) * min(tails))
+
+
+def candidate_spans(text: str) -> set[tuple[int, int]]:
+    """Spans of all strings that may be keys: whole runs, and their parts between any of the joining signs they hold."""
+    found = set()
+    for run in _CANDIDATE.finditer(text):
+        found.add(run.span())
+        signs = [c for c in "+/_-" if c in run[0]]
+        for cut in (c for n in range(1, len(signs) + 1) for c in combinations(signs, n)):
+            found.update((run.start() + m.start(), run.start() + m.end()) for m in re.finditer(f"[^={re.escape(''.join(cut))}]{{20,}}={{0,2}}", run[0]))
+    return found
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -81,7 +141,7 @@ def _long_words(column: pa.Array, flags: np.ndarray, least: int) -> np.ndarray:
     return out
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
     letters = (string.ascii_letters + string.digits).encode()
     hexadecimal, encoded = byte_flags(word=b"0123456789abcdef", non_ascii=False), byte_flags(word=letters + b"+/_-", non_ascii=False)
     span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
@@ -101,10 +161,10 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = base_spans(words)
             base.append([{"start": a, "kind": k, "end": b} for a, k, b in known])
             own = []
-            for m in _CANDIDATE.finditer(words) if long_run else ():
-                if not any(a < m.end() and m.start() < b for a, _, b in known) and (p := randomness(m[0])) is not None:
-                    size = sum(m.end() - m.start() >= x for x in _LENGTHS)
-                    own.append({"start": m.start(), "end": m.end(), "length_class": size, "step": min(_STEPS, int(-20 * math.log10(max(p, 1e-20))))})
+            for start, end in sorted(candidate_spans(words)) if long_run else ():
+                if not any(a < end and start < b for a, _, b in known) and (p := randomness(words[start:end], pairs)) is not None:
+                    size = sum(end - start >= x for x in _LENGTHS)
+                    own.append({"start": start, "end": end, "length_class": size, "step": min(_STEPS, int(-20 * math.log10(max(p, 1e-20))))})
             candidates.append(own)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(base, pa.list_(span)), pa.array(candidates, pa.list_(unsure))],
                                          names=["doc_id", "base", "candidates"])
@@ -125,6 +185,15 @@ def _limits(found: DataFrame) -> dict[int, int]:
     return limits
 
 
+def _longest(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans without those that overlap a longer one."""
+    kept: list[tuple[int, int, int]] = []
+    for span in sorted(spans, key=lambda s: (s[0] - s[2], s)):
+        if not any(a < span[2] and span[0] < b for a, _, b in kept):
+            kept.append(span)
+    return kept
+
+
 def _reporter(limits: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def joined(spans: list[tuple[int, int, int]]) -> str:
         return ",".join(f"{_KINDS[k]}:{a}:{b}" for a, k, b in spans)
@@ -134,7 +203,7 @@ def _reporter(limits: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], It
             out = []
             for doc_id, base, candidates in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "base", "candidates")), strict=True):
                 known = [(s["start"], s["kind"], s["end"]) for s in base]
-                random = [(s["start"], 3, s["end"]) for s in candidates if s["step"] < limits[s["length_class"]]]
+                random = _longest([(s["start"], 3, s["end"]) for s in candidates if s["step"] < limits[s["length_class"]]])
                 kinds = [k for _, k, _ in known]
                 out.append((doc_id, kinds.count(0), kinds.count(1), kinds.count(2), hashlib.sha256(joined(known).encode()).hexdigest(), joined(sorted(known + random))))
             columns = list(zip(*out, strict=True)) or [[]] * 6
@@ -154,8 +223,9 @@ def find_secrets(spark: SparkSession, docs: DataFrame) -> DataFrame:
     stands). n_assign, n_access, n_hex and base_sha256, a digest of their spans, cover the
     known forms. Null texts have no spans.
     """
+    pairs = letter_pairs(docs)
     found = materialize(spark, docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _scan, "doc_id long, base array<struct<start:int,kind:int,end:int>>, candidates array<struct<start:int,end:int,length_class:int,step:int>>"), "secrets")
+        lambda batches: _scan(batches, pairs), "doc_id long, base array<struct<start:int,kind:int,end:int>>, candidates array<struct<start:int,end:int,length_class:int,step:int>>"), "secrets")
     return found.mapInArrow(_reporter(_limits(found)), "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
 
 

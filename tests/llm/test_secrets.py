@@ -39,6 +39,21 @@ def test_randomness_tells_keys_from_words():
     assert randomness("onlylettersinthisone") is None
 
 
+def test_keys_within_paths_and_keys_of_letters_only(spark):
+    rng = random.Random(8)
+    within = ["build/out-dir/" + "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(28)) for _ in range(40)]
+    letters = ["see " + "".join(rng.choice(string.ascii_letters) for _ in range(40)) for _ in range(40)]
+    prose = "the international organization of responsible administration keeps understanding communication between representatives " * 20
+    words = "internationalorganizationofresponsibleadministration"
+    texts = within + letters + [f"{words} src/{words}/main-part"] + [prose] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.doc_id: [tuple(map(int, s.split(":")[1:])) for s in r.spans.split(",") if s] for r in find_secrets(spark, docs).collect()}
+    # Randomness is wrongly rejected for about one key in a hundred.
+    assert sum(any(a <= 14 and b >= 42 for a, b in spans[i]) for i in range(40)) >= 37
+    assert sum(spans[i] == [(4, 44)] for i in range(40, 80)) >= 37
+    assert not any(spans[i] for i in range(80, len(texts)))
+
+
 def test_stored_documents_and_empty_table(spark, small):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
     rows = secret_scan(spark, small).collect()
