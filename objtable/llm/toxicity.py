@@ -27,7 +27,7 @@ from objtable.sources.sinks import materialize
 LOOKALIKES = dict(zip("аеорсухіјѕԁɡο" + "αν" + "013457@$", "aeopcyxijsdgo" + "av" + "oieastas", strict=True))
 _SHORTEST, _LONGEST = 4, 9
 _LETTERS = re.compile(r"[^\W\d_]+")
-_MIN_TOXIC, _MIN_WEIGHT, _MAX_STEMS = 4, 3.0, 5000
+_MIN_TOXIC, _MIN_WEIGHT = 4, 3.0
 
 
 def fold(text: str | None) -> str:
@@ -95,23 +95,24 @@ def learn_lexicon(texts: DataFrame) -> tuple[dict[str, float], set[str]]:
 
     A stem needs four toxic documents, and a weight (the log ratio of its shares in toxic
     and clean documents) of 3. A longer stem is left out where a shorter one tells as much.
+    Copies of a text count once, so that its rare words don't pass for common ones.
     """
+    texts = texts.select("text", "label").distinct()
     size = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     toxic, clean = size.get(1, 0), size.get(0, 0)
     counts = (texts.select("text", "label").mapInArrow(_stem_counts, "stem string, toxic long, clean long")
               .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     counts = materialize(texts.sparkSession, counts.where((F.col("toxic") >= _MIN_TOXIC) | F.expr("toxic = 0 and clean >= 2 and stem like '% '")), "stems")
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    rows = (counts.where(F.col("toxic") >= _MIN_TOXIC).withColumn("weight", weight).where(F.col("weight") >= _MIN_WEIGHT)
-            .orderBy(F.desc("weight"), "stem").limit(_MAX_STEMS).collect())
+    rows = counts.where(F.col("toxic") >= _MIN_TOXIC).withColumn("weight", weight).where(F.col("weight") >= _MIN_WEIGHT).collect()
     lexicon: dict[str, float] = {}
-    for row in sorted(rows, key=lambda r: len(r["stem"])):
+    for row in sorted(rows, key=lambda r: (len(r["stem"]), r["stem"])):
         if not any(row["stem"][:n] in lexicon and lexicon[row["stem"][:n]] >= row["weight"] - 1 for n in range(_SHORTEST, len(row["stem"]))):
             lexicon[row["stem"]] = row["weight"]
     stems = texts.sparkSession.createDataFrame([(s,) for s in lexicon], "start string")
     starts = F.explode(F.transform(F.sequence(F.lit(_SHORTEST), F.lit(_LONGEST)), lambda n: F.substring("stem", F.lit(1), n)))
     excepted = (counts.where("stem like '% ' and toxic = 0 and clean >= 2").select("stem", starts.alias("start"))
-                .join(stems, "start").select("stem").distinct().orderBy("stem").limit(_MAX_STEMS).collect())
+                .join(stems, "start").select("stem").distinct().collect())
     return lexicon, {row["stem"] for row in excepted}
 
 

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from objtable.llm.quality import quality_classifier, quality_model
-from objtable.llm.toxicity import fold, toxicity, toxicity_scores
+from objtable.llm.toxicity import fold, learn_lexicon, toxicity, toxicity_scores
 
 ODD = [(1, None), (2, ""), (3, "word " * 40_000), (None, "a text"), (3, "word")]
 
@@ -65,3 +65,15 @@ def test_lexicon_sees_through_disguises_and_spares_exceptions(spark):
     got = {r.doc_id: r.score >= 0.5 for r in scores.where("doc_id > 1000").collect()}
     assert got == {1001: True, 1002: True, 1003: False, 1004: False}
     assert fold("Gr0b\n NАK") == " grob nak "
+
+
+def test_lexicon_counts_copies_once_and_keeps_all_exceptions(spark):
+    # Made-up insult "grobnak", a long toxic text with many copies, and many harmless words that start like the insult.
+    ending = ["".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(6000)]
+    birds = " ".join(f"grobnak{e}" for e in ending)
+    rows = [(f"you grobnak number {i}", 1) for i in range(200)] + [("a zephyrlike marmalade grobnak", 1)] * 50
+    rows += [(f"plain words number {i} " + (birds if i < 2 else ""), 0) for i in range(200)]
+    lexicon, exceptions = learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    assert any("grobnak".startswith(stem) for stem in lexicon)
+    assert not any(stem.startswith(("zeph", "marm")) for stem in lexicon)
+    assert {f"grobnak{e} " for e in ending} <= exceptions
