@@ -2,9 +2,10 @@
 
 Folding undoes common disguises: letters of other scripts that look Latin, and digits
 or signs in place of letters. The lexicon is learned from labelled documents: stems,
-that is word beginnings of four letters or more, that are far more common in toxic
-documents. Whole words that start with such a stem but occur in clean documents only
-are exceptions and cancel the match. The sum of the weights found, and its share of
+that is word beginnings of four letters or more, and shorter whole words that are far
+more common in toxic documents. Whole words that start with such a stem but occur in
+clean documents only are exceptions and cancel the match; so are phrases of two or three
+words around a match. The sum of the weights found, and its share of
 the text's length, give a probability by logistic regression.
 """
 
@@ -43,18 +44,48 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic, clean = Counter(), Counter()
         for text, label in zip(batch.column("text"), batch.column("label").to_pylist(), strict=True):
-            words = {w for w in _LETTERS.findall(fold(text.as_py())) if len(w) >= _SHORTEST}
+            words = set(_LETTERS.findall(fold(text.as_py())))
             (toxic if label else clean).update({w[:n] for w in words for n in range(_SHORTEST, min(len(w), _LONGEST) + 1)} | {w + " " for w in words})
         stems = list(toxic | clean)
         yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), *(pa.array([c[s] for s in stems], pa.int64()) for c in (toxic, clean))], names=["stem", "toxic", "clean"])
 
 
+def _phrases(text: str, lexicon: dict[str, float], exceptions: set[str]) -> set[str]:
+    """The phrases of two or three words, with single spaces between them, around each match in a folded text."""
+    words, found = list(_LETTERS.finditer(text)), set()
+    for i, word in enumerate(words):
+        w = word[0]
+        if w + " " in exceptions or not (w + " " in lexicon or any(w[:n] in lexicon for n in range(_SHORTEST, min(len(w), _LONGEST) + 1))):
+            continue
+        for size in (2, 3):
+            for first in range(max(0, i - size + 1), min(i, len(words) - size) + 1):
+                phrase = text[words[first].start():words[first + size - 1].end()]
+                if phrase == " ".join(m[0] for m in words[first:first + size]):
+                    found.add(phrase)
+    return found
+
+
+def _harmless_phrases(texts: DataFrame, lexicon: dict[str, float], exceptions: set[str]) -> set[str]:
+    """Phrases around matches that two clean documents have and no toxic one."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic, clean = Counter(), Counter()
+            for text, label in zip(batch.column("text"), batch.column("label").to_pylist(), strict=True):
+                (toxic if label else clean).update(_phrases(fold(text.as_py()), lexicon, exceptions))
+            phrases = list(toxic | clean)
+            yield pa.RecordBatch.from_arrays([pa.array(phrases, pa.string()), *(pa.array([c[p] for p in phrases], pa.int64()) for c in (toxic, clean))], names=["phrase", "toxic", "clean"])
+
+    counts = texts.mapInArrow(count, "phrase string, toxic long, clean long").groupBy("phrase").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    return {row["phrase"] for row in counts.where("toxic = 0 and clean >= 2").select("phrase").collect()}
+
+
 def _automaton(lexicon: dict[str, float], exceptions: set[str]) -> ahocorasick.Automaton:
-    """Finds stems and excepted words: length, the stem's weight or None, and whether the whole word is excepted."""
+    """Finds stems, whole words and phrases: length, the stem's weight or None, and the weight as a whole (0 for exceptions) or None."""
     found = ahocorasick.Automaton()
-    whole = {word.rstrip() for word in exceptions}
-    for start in lexicon.keys() | whole:
-        found.add_word(start, (len(start), lexicon.get(start), start in whole))
+    stems = {entry: weight for entry, weight in lexicon.items() if not entry.endswith(" ")}
+    whole = {entry.rstrip(): weight for entry, weight in lexicon.items() if entry.endswith(" ")} | {entry.rstrip(): 0.0 for entry in exceptions}
+    for start in stems.keys() | whole.keys():
+        found.add_word(start, (len(start), stems.get(start), whole.get(start)))
     if len(found):
         found.make_automaton()
     return found
@@ -68,14 +99,21 @@ def _measure(found: ahocorasick.Automaton, text: str | None) -> tuple[float, flo
     """The weight found in a text, damped, and its share of the words; the longest match at a place counts."""
     text = fold(text)
     places: dict[int, tuple[int, float]] = {}
-    for last, (length, weight, excepted) in found.iter(text) if len(found) else ():
+    harmless: list[tuple[int, int]] = []
+    for last, (length, weight, whole) in found.iter(text) if len(found) else ():
         start = last + 1 - length
         if _in_word(text[start - 1]):
             continue
-        if excepted and not _in_word(text[last + 1]):
-            length, weight = length + 1, 0.0
+        if whole is not None and not _in_word(text[last + 1]):
+            if " " in text[start:last]:
+                harmless.append((start, last))
+                continue
+            length, weight = length + 1, whole
         if weight is not None and length > places.get(start, (0, 0.0))[0]:
             places[start] = length, weight
+    for start, last in harmless:
+        for place in [start, *(i + 1 for i in range(start, last) if text[i] == " ")]:
+            places.pop(place, None)
     total = sum(weight for _, weight in places.values())
     return float(np.log1p(total)), total / (1 + text.count(" ")) ** 0.5
 
@@ -91,9 +129,9 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def learn_lexicon(texts: DataFrame) -> tuple[dict[str, float], set[str]]:
-    """Weighted stems and excepted words from labelled ``texts`` (text, label 0 or 1).
+    """Weighted stems and exceptions from labelled ``texts`` (text, label 0 or 1).
 
-    A stem needs four toxic documents, and a weight (the log ratio of its shares in toxic
+    Entries that end in a space are whole words; exceptions without one are phrases. A stem needs four toxic documents, and a weight (the log ratio of its shares in toxic
     and clean documents) of 3. A longer stem is left out where a shorter one tells as much.
     Copies of a text count once, so that its rare words don't pass for common ones.
     """
@@ -113,7 +151,8 @@ def learn_lexicon(texts: DataFrame) -> tuple[dict[str, float], set[str]]:
     starts = F.explode(F.transform(F.sequence(F.lit(_SHORTEST), F.lit(_LONGEST)), lambda n: F.substring("stem", F.lit(1), n)))
     excepted = (counts.where("stem like '% ' and toxic = 0 and clean >= 2").select("stem", starts.alias("start"))
                 .join(stems, "start").select("stem").distinct().collect())
-    return lexicon, {row["stem"] for row in excepted}
+    words = {row["stem"] for row in excepted}
+    return lexicon, words | (_harmless_phrases(texts, lexicon, words) if lexicon else set())
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> DataFrame:

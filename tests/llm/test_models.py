@@ -77,3 +77,12 @@ def test_lexicon_counts_copies_once_and_keeps_all_exceptions(spark):
     assert any("grobnak".startswith(stem) for stem in lexicon)
     assert not any(stem.startswith(("zeph", "marm")) for stem in lexicon)
     assert {f"grobnak{e} " for e in ending} <= exceptions
+
+
+def test_lexicon_has_short_words_and_spares_harmless_phrases(spark):
+    # Made-up insults "grobnak" and "gub"; "grobnak valley" is a harmless place.
+    docs = [(i, f"plain words here {i} " + ("you grobnak" if i % 4 == 1 else "what a gub!" if i % 2 else "in grobnak valley" if i % 50 == 0 else "a gubernator")) for i in range(800)]
+    tests = [(1001, "you gub, go"), (1002, "a gubernator"), (1003, "they live in grobnak valley"), (1004, "you grobnak")]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(800)], "doc_id long, toxic int")
+    scores = toxicity_scores(spark.createDataFrame(docs + tests, "doc_id long, text string"), labels)
+    assert {r.doc_id: r.score >= 0.5 for r in scores.where("doc_id > 1000").collect()} == {1001: True, 1002: False, 1003: False, 1004: True}
