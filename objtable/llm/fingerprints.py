@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from objtable.llm.words import Words, grams, mix, slices
+from objtable.sources.sinks import materialize
 
 VALUES, SHINGLE_WORDS = 128, 5
 _BAND = 4
@@ -102,20 +103,30 @@ def similar_documents(docs: DataFrame, least: float = 0.8, shingle_words: int =
     """For documents of ``docs`` (doc_id, text) an earlier one that is similar: doc_id, match_id, jaccard.
 
     Bands of four fingerprint values are joined. In every band a document is compared with
-    the smallest doc_id that shares its values, so a large group gives one pair for each
-    member and band, not all pairs. Only pairs with an exact similarity of ``least`` stay.
+    the smallest doc_id that shares its values, so a large group of like documents gives one
+    pair for each member and band, not all pairs. Documents that are like none of these are
+    then compared with every earlier one that shares a band, so none hides a match behind
+    it. Only pairs with an exact similarity of ``least`` stay.
     Null ids and texts without words match nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prints = docs.where("doc_id is not null").select("doc_id", fingerprint(shingle_words)("text").alias("print")).where("print <> ''")
     width = 2 * _BAND
-    bands = prints.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(VALUES // _BAND - 1)), lambda i: F.struct(
-        i.alias("band"), F.substring("print", i * width + 1, F.lit(width)).alias("values")))).alias("b")).select("doc_id", "b.*")
+    bands = materialize(docs.sparkSession, prints.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(VALUES // _BAND - 1)), lambda i: F.struct(
+        i.alias("band"), F.substring("print", i * width + 1, F.lit(width)).alias("values")))).alias("b")).select("doc_id", "b.*"), "bands")
     first = bands.groupBy("band", "values").agg(F.min("doc_id").alias("match_id"), F.max("doc_id").alias("last")).where("last > match_id").drop("last")
     pairs = bands.join(first, ["band", "values"]).where("doc_id > match_id").select("doc_id", "match_id").distinct()
     other = docs.select(F.col("doc_id").alias("match_id"), F.col("text").alias("match_text"))
-    return (pairs.join(docs, "doc_id").join(other, "match_id")
-            .select("doc_id", "match_id", jaccard(shingle_words)("text", "match_text").alias("jaccard")).where(F.col("jaccard") >= least))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(docs, "doc_id").join(other, "match_id")
+                .select("doc_id", "match_id", jaccard(shingle_words)("text", "match_text").alias("jaccard")).where(F.col("jaccard") >= least))
+
+    found = materialize(docs.sparkSession, confirmed(pairs), "similar")
+    alone = bands.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    earlier = bands.withColumnRenamed("doc_id", "match_id")
+    rest = alone.join(earlier, ["band", "values"]).where("doc_id > match_id").select("doc_id", "match_id").distinct()
+    return found.unionByName(confirmed(rest.join(pairs, ["doc_id", "match_id"], "left_anti")))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,3 +40,14 @@ def test_similar_documents_are_found_and_confirmed(spark):
     same = docs.where("doc_id < 13").select(likeness(fingerprint()("text"), fingerprint()("text")).alias("s")).first()
     assert same.s == 1.0
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_unlike_documents_with_smaller_ids_hide_no_match(spark):
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(400)]
+    # Each early document shares some bands with the last two, but is too unlike both.
+    changed = [set(rng.sample(range(5, 395, 5), 12)) for _ in range(150)]
+    rows = [(i, " ".join(f"u{i}" if at in places else w for at, w in enumerate(base))) for i, places in enumerate(changed)]
+    rows += [(1000, " ".join(base)), (1001, " ".join(["new", *base[1:]]))]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.match_id) for r in found if r.doc_id >= 1000] == [(1001, 1000)]
