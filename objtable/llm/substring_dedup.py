@@ -1,8 +1,8 @@
 """Removal of long passages that repeat, within or across documents.
 
-The corpus is parsed relative to its own earlier text, as in relative
-Lempel-Ziv: a factor is a stretch of a document copied from one earlier place.
-Factors of at least :data:`WINDOW` words are duplicates.
+Equal windows of :data:`WINDOW` words are joined by their hashes, and neighbouring
+matches form a factor: a stretch of a document copied from one earlier place.
+No text is parsed greedily against a reference. Factors are duplicates.
 
 The index of reference text is spread over the cluster. Each window of 20 words
 is filed under its anchor, the smallest hash among the 5-word runs inside it.
