@@ -51,7 +51,7 @@ def test_odd_vectors(spark):
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (None, [3.0, 1.0]), (2, None), (3, []), (4, [None, 1.0]), (5, [float("nan"), 1.0]), (6, [float("-inf"), 1.0]), (7, [1.0, 2.0, 3.0])]
     stored = usable_vectors(spark.createDataFrame(rows, "vec_id long, vector array<float>"))
     assert sorted(str(r.vec_id) for r in stored.collect()) == ["1", "1", "7", "None"]
-    found = whiten(spark, stored.withColumn("vector", F.transform("vector", F.floor))).collect()
+    found = whiten(spark, stored.withColumn("vector", F.transform("vector", lambda c: F.floor(c)))).collect()
     assert sorted((str(r.vec_id), r.component, r.n) for r in found) == [("1", 1, 3), ("1", 1, 3), ("1", 2, 3), ("1", 2, 3), ("None", 1, 3), ("None", 2, 3)]
     assert all((r.whitened is None) == (r.component == 2) for r in found)
     assert whiten(spark, frame(spark, SPREAD).limit(0)).collect() == []
