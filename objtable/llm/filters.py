@@ -48,8 +48,8 @@ def possible_partners(keys: DataFrame, *columns: str) -> Callable[..., Column]:
     return lambda *names: known(F.xxhash64(*names))
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, whose doc_id isn't in ``unwanted``; only possible hits are shuffled."""
-    hit = possible_partners(unwanted, "doc_id")(F.col("doc_id").cast("long"))
-    gone = unwanted.select(F.col("doc_id").alias("_unwanted")).distinct()
-    return docs.where(~hit).unionByName(docs.where(hit).join(gone, docs["doc_id"].eqNullSafe(gone["_unwanted"]), "left_anti"))
+def without(docs: DataFrame, unwanted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs``, all columns, whose ``key`` isn't in ``unwanted``; only possible hits are shuffled."""
+    hit = possible_partners(unwanted, key)(F.col(key).cast("long"))
+    gone = unwanted.select(F.col(key).alias("_unwanted")).distinct()
+    return docs.where(~hit).unionByName(docs.where(hit).join(gone, docs[key].eqNullSafe(gone["_unwanted"]), "left_anti"))

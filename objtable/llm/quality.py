@@ -29,7 +29,7 @@ from objtable.llm.labelled import held_out, training_labels
 from objtable.llm.words import ALPHANUMERIC, Words, flat_text, slices
 
 _TERMS, _SHAPES, _DIM, _PASSAGE, _REACH = 1 << 17, 1 << 10, 24, 24, 2
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20  # a text slice takes some fifty times its size while its words are looked up
 
 
 def _shape_signs() -> np.ndarray:
@@ -80,7 +80,7 @@ def _add_neighbours(sums: np.ndarray, index: np.ndarray, terms: np.ndarray, firs
     order = np.argsort(terms, kind="stable")
     ranked = terms[order]
     begins = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
-    sums[ranked[begins]] += np.add.reduceat(near[order], begins, axis=0, dtype=np.int64)
+    sums[ranked[begins]] += np.add.reduceat(near[order], begins, axis=0, dtype=np.int32)
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:

@@ -4,7 +4,7 @@ A shard is one row of a Parquet table: the raw little-endian ids of consecutive
 documents, where each document begins, and a minimal perfect hash index of their
 keys. The index takes a key to its document in constant time. It stores a
 fingerprint per key, so a key that isn't in the shard is told apart without a
-search. Shards hold ascending key ranges, which Parquet's statistics prune.
+search. In shards written in key order, Parquet's statistics tell which hold a key.
 
 Spark's writer commits the files, so a lost executor leaves no half-written shard,
 and any file system that Spark can reach will do.
@@ -20,7 +20,7 @@ from functools import lru_cache, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -33,7 +33,7 @@ _SHARD_TOKENS = 1 << 20
 _CACHED_WORDS = 1_000_000
 _SIGNS = b".,;:!?%&*$#"
 _SHARDS = ("part int, shard int, first_id long, last_id long, n_docs long, n_tokens long, "
-           "keys binary, n_null int, bounds binary, levels binary, slots binary, width int, ids binary")
+           "keys binary, n_null int, places binary, bounds binary, levels binary, slots binary, width int, ids binary")
 _SLOT = np.dtype([("fingerprint", "<u4"), ("row", "<u4")])
 
 
@@ -158,16 +158,19 @@ def _encoder(tokenizer: str, kind: np.dtype) -> Callable[[list[bytes]], list[byt
 
 def _shard_writer(tokenizer: str, end_id: int, kind: np.dtype) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def shard(part: int, number: int, ids: list[bytes], keys: list[int | None]) -> pa.RecordBatch:
-        n_null = keys.count(None)
-        known = np.array(keys[n_null:], np.int64)
+        missing = np.array([key is None for key in keys])
+        values = np.array([key or 0 for key in keys], np.int64)
+        places = np.lexsort((values, ~missing))  # where the document of each key stands, null keys first
+        n_null = int(missing.sum())
+        known = values[places[n_null:]]
         distinct, first = np.unique(known, return_index=True)
         levels, slots = KeyIndex.build(distinct, first + n_null)
         bounds = np.cumsum([0, *map(len, ids)], dtype=np.int64) // kind.itemsize
         row = {"part": part, "shard": number, "first_id": int(known[0]) if len(known) else None, "last_id": int(known[-1]) if len(known) else None,
-               "n_docs": len(ids), "n_tokens": int(bounds[-1]), "keys": known.tobytes(), "n_null": n_null, "bounds": bounds.tobytes(),
+               "n_docs": len(ids), "n_tokens": int(bounds[-1]), "keys": known.tobytes(), "n_null": n_null, "places": places.astype("<u4").tobytes(), "bounds": bounds.tobytes(),
                "levels": levels, "slots": slots, "width": kind.itemsize, "ids": b"".join(ids)}
         schema = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("first_id", pa.int64()), ("last_id", pa.int64()), ("n_docs", pa.int64()),
-                            ("n_tokens", pa.int64()), ("keys", pa.binary()), ("n_null", pa.int32()), ("bounds", pa.binary()), ("levels", pa.binary()),
+                            ("n_tokens", pa.int64()), ("keys", pa.binary()), ("n_null", pa.int32()), ("places", pa.binary()), ("bounds", pa.binary()), ("levels", pa.binary()),
                             ("slots", pa.binary()), ("width", pa.int32()), ("ids", pa.binary())])
         return pa.RecordBatch.from_pylist([row], schema=schema)
 
@@ -189,9 +192,11 @@ def _shard_writer(tokenizer: str, end_id: int, kind: np.dtype) -> Callable[[Iter
     return write
 
 
-def token_shards(spark: SparkSession, docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, path: str | None = None) -> DataFrame:
+def token_shards(spark: SparkSession, docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, path: str | None = None, order: Column | None = None) -> DataFrame:
     """Write the token ids of ``docs`` (doc_id, text) in ascending doc_id order and return the shards.
 
+    With ``order``, an expression over the columns of ``docs``, documents follow that instead.
+
     Each document ends with ``end_id``. Null and empty texts have only that id. Null
     doc_ids come first; rows that share a doc_id stand side by side, ordered by text.
     ``path`` must not exist yet; left out, a new folder in the cluster's shared one is used.
@@ -200,26 +205,27 @@ def token_shards(spark: SparkSession, docs: DataFrame, tokenizer_file: str, end_
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
     kind = np.dtype("<u2" if max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1) <= 2**16 else "<u4")
-    ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-               .repartitionByRange("doc_id", "text_key").sortWithinPartitions("doc_id", "text_key").select("doc_id", "text"))
+    keys = ["doc_id", "text_key"] if order is None else ["place", "doc_id", "text_key"]
+    ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"), *([] if order is None else [order.alias("place")]))
+               .repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text"))
     return materialize(spark, ordered.mapInArrow(_shard_writer(tokenizer, end_id, kind), _SHARDS), "token-shards", path)
 
 
-def _documents(shard: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A shard's keys, ids and the bounds of its documents, and where the index finds each key."""
+def _documents(shard: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's rising keys, ids, the bounds of its documents, where those of each key stand, and where the index finds each key."""
     keys = np.frombuffer(shard["keys"], np.int64)
     ids = np.frombuffer(shard["ids"], f"<u{shard['width']}")
-    return keys, ids, np.frombuffer(shard["bounds"], np.int64), KeyIndex(shard["levels"], shard["slots"]).rows(keys)
+    return keys, ids, np.frombuffer(shard["bounds"], np.int64), np.frombuffer(shard["places"], "<u4"), KeyIndex(shard["levels"], shard["slots"]).rows(keys)
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
             shard = batch.slice(row, 1).to_pylist()[0]
-            keys, ids, bounds, found = _documents(shard)
+            keys, ids, bounds, places, found = _documents(shard)
             # Rows that share a key follow the one that the index names.
             again = np.arange(len(keys)) - np.searchsorted(keys, keys)
-            rows = np.concatenate((np.arange(shard["n_null"]), found + again))
+            rows = places[np.concatenate((np.arange(shard["n_null"]), found + again))].astype(np.int64)
             crc = [zlib.crc32(ids[bounds[r]:bounds[r + 1]].astype("<u4").tobytes()) for r in rows]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(rows), shard["part"], np.int32)), pa.array(np.full(len(rows), shard["shard"], np.int32)),
@@ -233,7 +239,7 @@ def token_summary(shards: DataFrame) -> DataFrame:
 
     The checksum is over the ids as little-endian 32-bit integers.
     """
-    docs = shards.select("part", "shard", "keys", "n_null", "bounds", "levels", "slots", "width", "ids").mapInArrow(
+    docs = shards.select("part", "shard", "keys", "n_null", "places", "bounds", "levels", "slots", "width", "ids").mapInArrow(
         _summaries, "part int, shard int, doc_id long, start long, n_tokens long, ids_crc32 long")
     sizes = shards.select("part", "shard", "n_tokens")
     before = Window.unboundedPreceding
@@ -255,12 +261,12 @@ def read_documents(shards: DataFrame, keys: list[int]) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 shard = batch.slice(row, 1).to_pylist()[0]
-                stored, ids, bounds, _ = _documents(shard)
+                stored, ids, bounds, places, _ = _documents(shard)
                 found = KeyIndex(shard["levels"], shard["slots"]).rows(wanted)
                 out = []
                 for key, at in zip(wanted.tolist(), found.tolist(), strict=True):
                     while 0 <= at - shard["n_null"] < len(stored) and stored[at - shard["n_null"]] == key:
-                        out.append({"doc_id": key, "ids": ids[bounds[at]:bounds[at + 1]].tolist()})
+                        out.append({"doc_id": key, "ids": ids[bounds[places[at]]:bounds[places[at] + 1]].tolist()})
                         at += 1
                 yield pa.RecordBatch.from_pylist(out, schema=pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))]))
 
