@@ -30,7 +30,7 @@ from objtable.sources.sinks import materialize
 END_ID = 2
 _BATCH_BYTES = 2 << 20
 _SHARD_TOKENS = 1 << 20
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 200_000  # some 40 MB that a worker process keeps
 _SIGNS = b".,;:!?%&*$#"
 _SHARDS = ("part int, shard int, first_id long, last_id long, n_docs long, n_tokens long, "
            "keys binary, n_null int, places binary, bounds binary, levels binary, slots binary, width int, ids binary")
