@@ -27,7 +27,7 @@ from objtable.sources.sinks import materialize
 
 WINDOW = 10
 _SHINGLE = 3
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 
 
 def _item_windows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -25,7 +25,7 @@ from objtable.llm.words import Words, slices
 from objtable.sources.sinks import materialize
 
 _BLOCKS = 1024
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 
 
 def temperature_weights(tokens: np.ndarray, max_repeats: float = 2.0, entropy: float | None = None) -> tuple[float, np.ndarray]:

@@ -35,7 +35,7 @@ SIMILARITY = 80  # per cent
 _CHUNKS, _CHUNK = 16, 6
 _VALUES = _CHUNKS * _CHUNK
 _CLASSES = 2048
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 _BLOCK = 512
 
 
