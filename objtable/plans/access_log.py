@@ -640,3 +640,32 @@ SELECT a.account_id, COALESCE(nc.nc, 0) AS n_containers, COALESCE(h.n, 0) AS n_o
 FROM accounts a LEFT JOIN nc USING (account_id) LEFT JOIN h USING (account_id) LEFT JOIN t USING (account_id)
 """
 
+
+
+def unfinished_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Objects with uploaded blocks that were never committed: bytes stored that no listing shows.
+
+    A commit (PutBlob or PutBlockList) discards all blocks sent up to its time, so the blocks
+    after an object's latest commit are pending. Each object's latest commit is one row; no
+    part of the log is sorted.
+    """
+    named = F.col("container_id").isNotNull() & F.col("name").isNotNull() & F.col("status_code").between(200, 299)
+    sent = read_requests(spark, root, "container_id", "name", "operation", "request_time", "request_bytes",
+                         where=named & F.col("operation").isin("PutBlock", "PutBlob", "PutBlockList"))
+    blocks = sent.where(F.col("operation") == "PutBlock").groupBy("container_id", "name", "request_time").agg(
+        F.count(F.lit(1)).alias("n"), _sum0("request_bytes").alias("bytes"))
+    commits = sent.where(F.col("operation") != "PutBlock").groupBy("container_id", "name").agg(F.max("request_time").alias("committed"))
+    pending = blocks.join(commits, ["container_id", "name"], "left").where("committed is null or request_time > committed")
+    return pending.groupBy("container_id", "name").agg(
+        F.sum("n").alias("n_blocks"), F.sum("bytes").alias("pending_bytes"), F.min("request_time").alias("first_block"), F.max("request_time").alias("last_block"),
+        F.max(F.col("committed").isNotNull()).alias("ever_committed"))
+
+
+UNFINISHED_UPLOADS_SQL = REQUESTS_SQL + """
+, s AS (SELECT * FROM r WHERE status_code BETWEEN 200 AND 299 AND container_id IS NOT NULL AND name IS NOT NULL)
+, c AS (SELECT container_id, name, MAX(request_time) AS committed FROM s WHERE operation IN ('PutBlob', 'PutBlockList') GROUP BY 1, 2)
+SELECT container_id, name, COUNT(*) AS n_blocks, CAST(COALESCE(SUM(request_bytes), 0) AS BIGINT) AS pending_bytes,
+  MIN(request_time) AS first_block, MAX(request_time) AS last_block, BOOL_OR(committed IS NOT NULL) AS ever_committed
+FROM s LEFT JOIN c USING (container_id, name)
+WHERE operation = 'PutBlock' AND (committed IS NULL OR request_time > committed) GROUP BY 1, 2
+"""
