@@ -19,6 +19,7 @@ import hashlib
 import math
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from itertools import combinations
 
@@ -133,6 +134,34 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+class Apart:
+    """Spans that don't overlap, in order, so that a new one is compared with its neighbours only."""
+
+    def __init__(self) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+    def add(self, start: int, end: int) -> None:
+        at = bisect_left(self.starts, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+
+
+def covered(spans: list[tuple[int, int, int]]) -> Apart:
+    """What spans (start, kind, end), sorted by start, cover together."""
+    out = Apart()
+    for start, _, end in spans:
+        if out.ends and start < out.ends[-1]:
+            out.ends[-1] = max(out.ends[-1], end)
+        else:
+            out.add(start, end)
+    return out
+
+
 def _long_words(column: pa.Array, flags: np.ndarray, least: int) -> np.ndarray:
     """Which rows have a run of the flagged bytes of at least ``least``."""
     words = Words(column, flags)
@@ -160,9 +189,9 @@ def _scan(batches: Iterator[pa.RecordBatch], pairs: np.ndarray) -> Iterator[pa.R
             words = raw.decode()
             known = base_spans(words)
             base.append([{"start": a, "kind": k, "end": b} for a, k, b in known])
-            own = []
+            own, taken = [], covered(known)
             for start, end in sorted(candidate_spans(words)) if long_run else ():
-                if not any(a < end and start < b for a, _, b in known) and (p := randomness(words[start:end], pairs)) is not None:
+                if not taken.overlaps(start, end) and (p := randomness(words[start:end], pairs)) is not None:
                     size = sum(end - start >= x for x in _LENGTHS)
                     own.append({"start": start, "end": end, "length_class": size, "step": min(_STEPS, int(-20 * math.log10(max(p, 1e-20))))})
             candidates.append(own)
@@ -185,12 +214,23 @@ def _limits(found: DataFrame) -> dict[int, int]:
     return limits
 
 
-def _longest(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """The spans without those that overlap a longer one."""
+def longest(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans (start, kind, end) without those that overlap a longer one that stays; of equally long ones the first stays."""
     kept: list[tuple[int, int, int]] = []
-    for span in sorted(spans, key=lambda s: (s[0] - s[2], s)):
-        if not any(a < span[2] and span[0] < b for a, _, b in kept):
-            kept.append(span)
+    spans = sorted(spans)
+    reach, group = 0, []
+    for span in [*spans, None]:
+        if span and group and span[0] < reach:
+            group.append(span)
+            reach = max(reach, span[2])
+            continue
+        places = Apart()  # only spans that hang together can be in each other's way
+        for own in sorted(group, key=lambda s: (s[0] - s[2], s)):
+            if not places.overlaps(own[0], own[2]):
+                places.add(own[0], own[2])
+                kept.append(own)
+        if span:
+            reach, group = span[2], [span]
     return kept
 
 
@@ -203,7 +243,7 @@ def _reporter(limits: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], It
             out = []
             for doc_id, base, candidates in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "base", "candidates")), strict=True):
                 known = [(s["start"], s["kind"], s["end"]) for s in base]
-                random = _longest([(s["start"], 3, s["end"]) for s in candidates if s["step"] < limits[s["length_class"]]])
+                random = longest([(s["start"], 3, s["end"]) for s in candidates if s["step"] < limits[s["length_class"]]])
                 kinds = [k for _, k, _ in known]
                 out.append((doc_id, kinds.count(0), kinds.count(1), kinds.count(2), hashlib.sha256(joined(known).encode()).hexdigest(), joined(sorted(known + random))))
             columns = list(zip(*out, strict=True)) or [[]] * 6

@@ -5,7 +5,9 @@ import random
 import re
 import string
 
-from objtable.llm.secrets import find_secrets, randomness, secret_scan
+import pytest
+
+from objtable.llm.secrets import covered, find_secrets, longest, randomness, secret_scan
 
 
 def plain(text):
@@ -60,3 +62,23 @@ def test_stored_documents_and_empty_table(spark, small):
     assert len(rows) == len(texts)
     assert all(r.base_sha256 == hashlib.sha256(plain(texts[r.doc_id]).encode()).hexdigest() for r in rows)
     assert find_secrets(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_longest_spans_like_comparing_all(seed):
+    rng = random.Random(seed)
+    spans = [(a, 3, a + rng.randrange(1, 30)) for a in (rng.randrange(400) for _ in range(60))]
+    kept = []
+    for span in sorted(spans, key=lambda s: (s[0] - s[2], s)):
+        if all(span[2] <= a or b <= span[0] for a, _, b in kept):
+            kept.append(span)
+    assert sorted(longest(spans)) == sorted(kept)
+    taken = covered(sorted(spans))
+    assert all(taken.overlaps(i, i + 1) == any(a <= i < b for a, _, b in spans) for i in range(450))
+
+
+def test_a_long_list_of_checksums(spark):
+    """Made-up checksums, far more than could be compared in pairs."""
+    text = "\n".join(f"{i * 0x9E3779B97F4A7C15F39CC0605CEDC834 % 2**128:032x}" for i in range(1, 200_001))
+    found = find_secrets(spark, spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found.n_hex == 200_000
