@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from objtable.functions.timefn import instant, utc_date
-from objtable.plans.access_log import is_read
+from objtable.plans.access_log import is_named_read
 from objtable.sources import read_current_objects, read_events, read_requests, read_table
 from objtable.sources.sinks import materialize
 
@@ -33,9 +33,8 @@ FEATURES = ["reads_7d", "reads_8_14d", "reads_30d", "reads_all", "read_days_30d"
 
 def daily_reads(spark: SparkSession, root: str) -> DataFrame:
     """Successful reads per (container_id, name, UTC day)."""
-    lines = read_requests(spark, root, "operation", "status_code", "container_id", "name", "request_time")
-    return lines.where(is_read() & F.col("container_id").isNotNull() & F.col("name").isNotNull()) \
-        .groupBy("container_id", "name", utc_date("request_time").alias("day")) \
+    lines = read_requests(spark, root, "container_id", "name", "request_time", where=is_named_read())
+    return lines.groupBy("container_id", "name", utc_date("request_time").alias("day")) \
         .agg(F.count(F.lit(1)).alias("reads"))
 
 

@@ -38,8 +38,12 @@ def batch_folder(output: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, output: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows to its own folder, replacing a replayed attempt."""
-    writer = df.write.mode("overwrite")
+    """Write one micro-batch's rows to its own folder, replacing a replayed attempt.
+
+    Rows of a partition are brought together first, so that it gets few files however many
+    tasks there are; adaptive execution splits a large partition.
+    """
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(batch_folder(output, batch_id))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 
 from objtable.plans import access_log, folders
+from objtable.plans.models import daily_reads
+from objtable.streaming.batches import write_batch
 
 
 def _plan(df) -> str:
@@ -35,3 +37,14 @@ def test_reads_are_aggregated_before_meeting_the_inventory(spark, medium):
     # The request side reaches the join as an aggregate per (container_id, name).
     join_at = plan.index("Join LeftOuter")
     assert "Aggregate [container_id" in plan[join_at:]
+
+
+def test_read_model_filters_the_log_in_the_scan(spark, small):
+    plan = _plan(daily_reads(spark, small))
+    assert "EqualTo(operation,GetBlob)" in plan and "IsNotNull(name)" in plan
+
+
+def test_a_batch_writes_few_files_a_day(spark, scratch):
+    rows = spark.range(0, 4000, 1, 16).selectExpr("id", "date_add(date'2026-01-01', cast(id % 40 as int)) as day")
+    write_batch(rows, scratch, 0, ["day"])
+    assert len(spark.read.parquet(f"{scratch}/batch_id=0").inputFiles()) == 40
