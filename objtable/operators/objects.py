@@ -335,8 +335,9 @@ def sync(objects: DataFrame, src: Folder | str, dst: Folder | str, delete: bool
     raises ``ValueError`` so a mistyped prefix cannot empty ``dst``
     (``checked`` skips that job when the caller has verified it).
 
-    The apply is one full outer join of the source and destination rows:
-    each row, payload included, is shuffled once.
+    The apply is one full outer join of the source and destination rows. It
+    carries the key, the digest and the columns that the caller goes on to use,
+    so payloads are only shuffled if they are asked for.
     """
     src, dst = _folder(src), _folder(dst)
     if dry_run:
@@ -346,16 +347,16 @@ def sync(objects: DataFrame, src: Folder | str, dst: Folder | str, delete: bool
     if delete and not checked and objects.where(_region(src, layout)).isEmpty():
         raise ValueError(f"source {src.prefix!r} is empty; refusing to mirror and delete")
     ident = layout.identity()
-    cols = objects.columns
-    s = rebased(objects, src, dst, layout, origin).select(
-        *ident, F.struct(*cols).alias("_s"), F.col(layout.digest).alias("_sd"))
+    cols = [c for c in objects.columns if c not in ident]
     region = _region(dst, layout)
-    d = objects.where(region).select(
-        *ident, F.struct(*cols).alias("_d"), F.col(layout.digest).alias("_dd"))
-    joined = s.join(d, ident, "full_outer")
+
+    def side(rows: DataFrame, mark: str) -> DataFrame:
+        return rows.select(*ident, *[F.col(c).alias(f"{mark}{i}") for i, c in enumerate(cols)], F.lit(True).alias(mark))
+
+    joined = side(rebased(objects, src, dst, layout, origin), "_s").join(side(objects.where(region), "_d"), ident, "full_outer")
     in_s, in_d = F.col("_s").isNotNull(), F.col("_d").isNotNull()
-    same = _digests_equal(F.col("_sd"), F.col("_dd"))
-    chosen = F.when(in_s & ~(in_d & same), F.col("_s")).when(in_s | F.lit(not delete), F.col("_d"))
-    merged = joined.select(chosen.alias("_row")).where(F.col("_row").isNotNull()) \
-        .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    digest = cols.index(layout.digest)
+    copied = in_s & ~(in_d & _digests_equal(F.col(f"_s{digest}"), F.col(f"_d{digest}")))
+    merged = joined.where(copied | (in_d & (in_s | F.lit(not delete)))).select(
+        *ident, *[F.when(copied, F.col(f"_s{i}")).otherwise(F.col(f"_d{i}")).alias(c) for i, c in enumerate(cols)])
     return objects.where(~region).unionByName(merged)

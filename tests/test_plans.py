@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from objtable.operators.objects import sync
 from objtable.plans import access_log, folders
 from objtable.plans.models import daily_reads
 from objtable.streaming.batches import write_batch
@@ -48,3 +49,10 @@ def test_a_batch_writes_few_files_a_day(spark, scratch):
     rows = spark.range(0, 4000, 1, 16).selectExpr("id", "date_add(date'2026-01-01', cast(id % 40 as int)) as day")
     write_batch(rows, scratch, 0, ["day"])
     assert len(spark.read.parquet(f"{scratch}/batch_id=0").inputFiles()) == 40
+
+
+def test_sync_joins_payloads_only_if_asked_for(spark, scratch):
+    spark.createDataFrame([("a/x", 1, "d", b"1"), ("b/y", 1, "e", b"2")], "key string, size long, digest string, content binary").write.parquet(f"{scratch}/store")
+    synced = sync(spark.read.parquet(f"{scratch}/store"), "a/", "b/")
+    assert "content" in _plan(synced)
+    assert "content" not in _plan(synced.select("key", "size", "digest"))
