@@ -17,13 +17,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from objtable.functions.timefn import instant, utc_date
 from objtable.plans.access_log import is_named_read
 from objtable.sources import read_current_objects, read_events, read_requests, read_table
 from objtable.sources.sinks import materialize
+from objtable.sources.tables import LISTING_IDENTITY, distinct_listings
 
 WINDOW_END = "2026-04-01T00:00:00Z"
 FEATURES = ["reads_7d", "reads_8_14d", "reads_30d", "reads_all", "read_days_30d", "days_since_read",
@@ -32,10 +33,15 @@ FEATURES = ["reads_7d", "reads_8_14d", "reads_30d", "reads_all", "read_days_30d"
 
 
 def daily_reads(spark: SparkSession, root: str) -> DataFrame:
-    """Successful reads per (container_id, name, UTC day)."""
+    """Successful reads per (container_id, name, UTC day), at the account itself and at its read-only replica.
+
+    The access log lacks the replica's reads; they come from its daily reports, repeated ones once.
+    """
     lines = read_requests(spark, root, "container_id", "name", "request_time", where=is_named_read())
-    return lines.groupBy("container_id", "name", utc_date("request_time").alias("day")) \
-        .agg(F.count(F.lit(1)).alias("reads"))
+    logged = lines.groupBy("container_id", "name", utc_date("request_time").alias("day")).agg(F.count(F.lit(1)).alias("reads"))
+    replica = read_table(spark, root, "replica_reads").dropDuplicates(["container_id", "name", "day"]) \
+        .select("container_id", "name", "day", F.col("n_reads").alias("reads"))
+    return logged.unionByName(replica).groupBy("container_id", "name", "day").agg(F.sum("reads").alias("reads"))
 
 
 def _features(objects: DataFrame, reads: DataFrame, cutoff: str, horizon_days: int) -> DataFrame:
@@ -135,34 +141,32 @@ def read_probability_model(spark: SparkSession, root: str, horizon_days: int = 1
 def daily_net_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Per account and UTC day: the change in stored bytes according to the feed.
 
-    Each object's stored size after a day is the size of its last create
-    that day, or 0 after a delete (latest by sequencer: one aggregate per
-    (object, day), combined on the map side). The day's change is that size
-    minus the size after the object's previous active day, so overwrites
-    count their difference and deletes remove what the object held. The
-    window runs over one row per active day of an object, never over its
-    raw events. Before its first event an object holds what the inventory
-    lists for it if its first event is a delete, else nothing.
+    Every create adds its bytes that day. What it replaces, or a delete removes, still takes
+    space: for good in containers that keep versions, else until the soft-delete days of
+    its container are over. Events are first summed per object and active day, and the window
+    runs over those days. Before its first event an object holds what the inventory lists for
+    it if that event is a delete, else nothing.
     """
     events = read_events(spark, root, "event_type", "event_time", "container_id", "name", "sequencer", "size",
                          where=F.col("event_type").isin("BlobCreated", "BlobDeleted"))
+    created, size = F.col("event_type") == "BlobCreated", F.coalesce("size", F.lit(0))
     per_day = events.groupBy("container_id", "name", utc_date("event_time").alias("day")).agg(
-        F.max(F.struct("sequencer", (F.col("event_type") == "BlobCreated").alias("created"),
-                       F.coalesce("size", F.lit(0)).alias("size"))).alias("last"),
-        F.min(F.struct("sequencer", (F.col("event_type") == "BlobCreated").alias("created"))).alias("first"))
-    held = F.when(F.col("last.created"), F.col("last.size")).otherwise(F.lit(0))
+        F.max(F.struct("sequencer", F.when(created, size).otherwise(F.lit(0)).alias("size"))).alias("last"),
+        F.min(F.struct("sequencer", created.alias("created"))).alias("first"),
+        F.sum(F.when(created, size).otherwise(F.lit(0))).alias("written"))
     w = Window.partitionBy("container_id", "name").orderBy("day")
     listed = read_table(spark, root, "listings").groupBy("container_id", "name").agg(
         F.max(F.struct("last_modified", "size")).alias("l")).select("container_id", "name",
                                                                   F.col("l.size").alias("listed_size"))
     before = F.when(F.col("first.created"), F.lit(0)).otherwise(F.coalesce(F.col("listed_size"), F.lit(0)))
-    deltas = per_day.join(listed, ["container_id", "name"], "left") \
-        .withColumn("held", held) \
-        .withColumn("delta", F.col("held") - F.coalesce(F.lag("held").over(w),
-                                                        F.when(F.row_number().over(w) == 1, before)))
-    containers = read_table(spark, root, "containers").select("container_id", "account_id")
-    return deltas.groupBy("container_id", "day").agg(F.sum("delta").alias("d")) \
-        .join(containers, "container_id") \
+    replaced = F.coalesce(F.lag("last.size").over(w), before) + F.col("written") - F.col("last.size")
+    days = per_day.join(listed, ["container_id", "name"], "left").withColumn("replaced", replaced) \
+        .groupBy("container_id", "day").agg(F.sum("written").alias("written"), F.sum("replaced").alias("replaced"))
+    containers = read_table(spark, root, "containers").select("container_id", "account_id", "versioning_enabled", "soft_delete_days")
+    days = days.join(containers, "container_id")
+    freed = days.where(~F.col("versioning_enabled")).select(
+        "account_id", F.date_add("day", F.coalesce("soft_delete_days", F.lit(0))).alias("day"), (-F.col("replaced")).alias("d"))
+    return days.select("account_id", "day", F.col("written").alias("d")).unionByName(freed) \
         .groupBy("account_id", "day").agg(F.sum("d").alias("net_bytes"))
 
 
@@ -170,6 +174,7 @@ def capacity_forecast(spark: SparkSession, root: str, days_ahead: int = 30,
                       window_end: str = WINDOW_END) -> DataFrame:
     """Each account's stored bytes now and forecast ``days_ahead`` days past the window.
 
+    Older versions and soft-deleted objects count, as they take up space too.
     The trend is the least-squares slope of the account's cumulative net
     bytes over the observed days (missing days count as zero growth),
     computed from five sums per account, so no account's series is ever
@@ -191,7 +196,7 @@ def capacity_forecast(spark: SparkSession, root: str, days_ahead: int = 30,
     slope = F.when((F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")) != 0,
                    (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy"))
                    / (F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx"))).otherwise(F.lit(0.0))
-    current = read_current_objects(spark, root, "size").groupBy("container_id").agg(F.sum("size").alias("b")) \
+    current = distinct_listings(read_table(spark, root, "listings").select(*LISTING_IDENTITY, "size")).groupBy("container_id").agg(F.sum("size").alias("b")) \
         .join(read_table(spark, root, "containers").select("container_id", "account_id"), "container_id") \
         .groupBy("account_id").agg(F.sum("b").alias("current_bytes"))
     accounts = read_table(spark, root, "accounts").select("account_id")
@@ -204,21 +209,26 @@ def capacity_forecast(spark: SparkSession, root: str, days_ahead: int = 30,
                       F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_days"))
 
 
-def tiering_recommendations(spark: SparkSession, root: str, cool_below: float = 0.1,
-                            hot_above: float = 0.5, horizon_days: int = 14) -> DataFrame:
+def suggested_tier(average: float, cool_below: float = 0.7, hot_above: float = 2.0) -> Column:
+    """``Cool`` for Hot objects much less likely to be read than ``average``, ``Hot`` for Cool and Cold ones much likelier; else null."""
+    return F.when((F.col("access_tier") == "Hot") & (F.col("p_read") < cool_below * average), "Cool") \
+        .when(F.col("access_tier").isin("Cool", "Cold") & (F.col("p_read") > hot_above * average), "Hot")
+
+
+def tiering_recommendations(spark: SparkSession, root: str, cool_below: float = 0.7,
+                            hot_above: float = 2.0, horizon_days: int = 14) -> DataFrame:
     """Tier moves suggested by the read model: what to cool and what to warm.
 
-    Current block objects in Hot whose probability of a read in the next
-    two weeks is below ``cool_below`` are suggested for Cool; objects in
-    Cool or Cold above ``hot_above`` for Hot (Archive needs a rehydration and
-    is left alone). Columns: container_id, name, access_tier, size, p_read,
-    recommended_tier.
+    How many objects are read in two weeks differs between stores, so the limits are multiples
+    of the average probability of a read: current block objects in Hot below ``cool_below``
+    times the average are suggested for Cool, those in Cool or Cold above ``hot_above`` times
+    the average for Hot (Archive needs a rehydration and is left alone). Columns:
+    container_id, name, access_tier, size, p_read, recommended_tier.
     """
     scored = read_probability_model(spark, root, horizon_days).select("container_id", "name", "p_read")
     objects = read_current_objects(spark, root, "size", "access_tier", "blob_type") \
         .where(F.col("blob_type") == "BlockBlob").select("container_id", "name", "access_tier", "size")
-    joined = objects.join(scored, ["container_id", "name"])
-    target = F.when((F.col("access_tier") == "Hot") & (F.col("p_read") < cool_below), "Cool") \
-        .when(F.col("access_tier").isin("Cool", "Cold") & (F.col("p_read") > hot_above), "Hot")
+    joined = materialize(spark, objects.join(scored, ["container_id", "name"]), "read_probabilities")
+    average = joined.agg(F.avg("p_read")).first()[0] or 0.0
     return joined.select("container_id", "name", "access_tier", "size", "p_read",
-                         target.alias("recommended_tier")).where(F.col("recommended_tier").isNotNull())
+                         suggested_tier(average, cool_below, hot_above).alias("recommended_tier")).where(F.col("recommended_tier").isNotNull())

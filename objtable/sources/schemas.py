@@ -77,6 +77,8 @@ DOCUMENTS = _struct(
     ("doc_id", _L), ("text", _S), ("lang", _S), ("source", _S), ("n_chars", _L),
 )
 
+REPLICA_READS = _struct(("container_id", _L), ("name", _S), ("day", T.DateType()), ("n_reads", _L))
+
 SCHEMAS = {
     "accounts": ACCOUNTS,
     "containers": CONTAINERS,
@@ -88,4 +90,5 @@ SCHEMAS = {
     "transfer_requests": TRANSFER_REQUESTS,
     "transfer_results": TRANSFER_RESULTS,
     "documents": DOCUMENTS,
+    "replica_reads": REPLICA_READS,
 }
