@@ -97,6 +97,7 @@ FROM p LEFT JOIN l ON l.container_id = p.container_id AND l.name = p.name AND l.
 # --- near duplicates ------------------------------------------------------------------
 
 _MASK = (1 << 64) - 1
+_SLICE_BYTES = 1 << 20
 
 
 def _multipliers(n: int, seed: int = 20260101) -> tuple:
@@ -118,6 +119,7 @@ def shingle_and_sign(width: int, num_hashes: int):
     (no hashing collisions). Each value is mixed once (splitmix64
     finaliser) and the j-th MinHash is the smallest ``a_j * x + b_j``
     (mod 2**64) over the set. Vectorised with numpy over each content.
+    Sets take eight times the bytes of their contents, so they leave in slices.
     """
     import numpy as np
 
@@ -142,16 +144,19 @@ def shingle_and_sign(width: int, num_hashes: int):
 
     def run(batches):
         import pandas as pd
+
         with np.errstate(over="ignore"):
             for pdf in batches:
-                sh_col, sig_col = [], []
-                for buf in pdf["content"]:
-                    s = shingles(bytes(buf))
-                    m = mix(s)
-                    sig = np.array([(m * a[j] + b[j]).min() for j in range(num_hashes)], dtype=np.uint64)
-                    sh_col.append(s.view(np.int64))
-                    sig_col.append(sig.view(np.int64))
-                yield pd.DataFrame({"digest": pdf["digest"], "sh": sh_col, "sig": sig_col})
+                part = pdf["content"].map(len).cumsum() // _SLICE_BYTES
+                for _, rows in pdf.groupby(part, sort=False):
+                    sh_col, sig_col = [], []
+                    for buf in rows["content"]:
+                        s = shingles(bytes(buf))
+                        m = mix(s)
+                        sig = np.array([(m * a[j] + b[j]).min() for j in range(num_hashes)], dtype=np.uint64)
+                        sh_col.append(s.view(np.int64))
+                        sig_col.append(sig.view(np.int64))
+                    yield pd.DataFrame({"digest": rows["digest"].array, "sh": sh_col, "sig": sig_col})
 
     return run
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+
 from objtable.plans import payloads
 
 
@@ -36,3 +39,12 @@ def test_near_duplicates_recall_precision_and_error(spark, medium):
 def test_identical_copies_are_not_pairs(spark, medium):
     got = payloads.near_duplicate_payloads(spark, medium)
     assert got.where("similarity >= 1.0").count() == 0
+
+
+def test_shingles_leave_in_slices():
+    # Made-up contents of 300 kB each.
+    rng = np.random.default_rng(1)
+    batch = pd.DataFrame({"digest": [str(i) for i in range(12)], "content": [rng.bytes(300_000) for _ in range(12)]})
+    parts = list(payloads.shingle_and_sign(8, 2)(iter([batch])))
+    assert [d for part in parts for d in part["digest"]] == list(batch["digest"])
+    assert all(len(part) <= 4 for part in parts)
