@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from objtable.plans import text_index
 from objtable.plans.text_index import payload_text_index
 
 
@@ -24,3 +25,14 @@ def test_a_word_is_read_without_the_rest(spark, medium, scratch):
     assert f"EqualTo(word,{word})" in plan
     files = index.groupBy(F.input_file_name()).agg(F.min("word").alias("low"), F.max("word").alias("high")).orderBy("low").collect()
     assert all(a.high <= b.low for a, b in zip(files, files[1:], strict=False))
+
+
+def test_words_are_counted_object_by_object(spark, scratch, medium, monkeypatch):
+    texts = spark.createDataFrame([(1, "a", None, ["b", "a", "b"]), (1, "b", "v", [])], "container_id long, name string, version_id string, words array<string>")
+    places = text_index.word_places(texts)
+    assert sorted(tuple(r) for r in places.collect()) == [(1, "a", None, "a", 1, 2), (1, "a", None, "b", 2, 1)]
+    plan = places._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
+    monkeypatch.setattr(text_index, "_ROWS_PER_FILE", 1000)
+    index = payload_text_index(spark, medium, f"{scratch}/index")
+    assert len(index.inputFiles()) > index.count() / 2000
