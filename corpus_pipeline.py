@@ -23,6 +23,7 @@ from objtable.llm.mixing import mix_sources
 from objtable.llm.near_dedup import near_duplicates
 from objtable.llm.quality import quality_model
 from objtable.llm.token_shards import token_shards, token_summary
+from objtable.session import limit_python_batches
 from objtable.sources.sinks import materialize
 
 LEAST_QUALITY = 0.3
@@ -43,6 +44,7 @@ def _row_hash(*columns: str) -> Column:
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject. Null and empty texts are scored like texts without words."""
+    limit_python_batches(spark)
     score = quality_model(spark, docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(score("text") >= LEAST_QUALITY)
 
@@ -53,6 +55,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Of rows equal in id and text one stays, also if the text is null or has no words. Should
     the hashes of two unlike rows ever agree, both stay.
     """
+    limit_python_batches(spark)
     key = _unused(docs, "row_key")
     keyed = docs.withColumn(key, _row_hash("doc_id", "text"))
     rows = keyed.groupBy(F.col(key).alias("row")).agg(
@@ -68,6 +71,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark. Null and empty texts hold none."""
+    limit_python_batches(spark)
     key = _unused(docs, "row_key")
     keyed = docs.withColumn(key, _row_hash("doc_id", "text"))
     overlap = benchmark_overlap(spark, keyed.select(F.col(key).alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
@@ -80,6 +84,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Sources advance together: a document comes when its source has had its share of all tokens
     up to there. Null sources are one source; texts without words come first, once each.
     """
+    limit_python_batches(spark)
     id_, text, place = (_unused(docs, name) for name in ("mixed_id", "mixed_text", "mixed_place"))
     readings = mix_sources(spark, docs).groupBy(F.col("doc_id").alias(id_), F.col("text_key").alias(text), "pass").agg(
         F.min(F.coalesce(F.try_divide("start", "weight"), F.lit(0.0))).alias(place)).drop("pass")
@@ -93,6 +98,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None
     Documents read from files keep the order in which they are stored; others follow doc_id.
     The shards are written to ``path``, or a new folder in the cluster's shared one.
     """
+    limit_python_batches(spark)
     try:
         file = docs.metadataColumn("_metadata")
         docs = docs.select("doc_id", "text", F.struct(F.length(file["file_path"]), file["file_path"], file["row_index"]).alias("place"))

@@ -1,6 +1,7 @@
 """The corpus pipeline: what each stage keeps, and in what order."""
 
 import corpus_pipeline
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +62,13 @@ def test_rows_without_an_id_have_their_own_fate(spark, small, without_ids):
 def test_shards_go_where_they_are_asked_to(spark, small, scratch):
     summary = corpus_pipeline.run(spark, small, f"{scratch}/shards")
     assert spark.read.parquet(f"{scratch}/shards").agg(F.sum("n_docs")).first()[0] == summary.count() > 0
+
+
+def test_stages_send_small_batches_to_python(spark):
+    own = spark.newSession()
+    docs = own.createDataFrame([(1, "one text")], "doc_id long, text string")
+    corpus_pipeline.keep_one_of_each_group(own, docs, "")
+    long_texts = own.range(0, 32, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    sizes = long_texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long").collect()
+    assert sum(r["size"] for r in sizes) >= 32 << 20
+    assert max(r["size"] for r in sizes) < 8 << 20
